@@ -13,7 +13,7 @@ from eventflow.operators.ranges import records_in_time_range
 from eventflow.plans.inputs import Run, finish, table_path, topic_of
 from eventflow.schemas import WAREHOUSE_SCHEMA
 from eventflow.sources.topics import read_topic
-from eventflow.sources.warehouse import append_rows, ensure_warehouse
+from eventflow.sources.warehouse import append_rows, ensure_warehouse, read_table
 from eventflow.streaming.pipeline import run_batch, run_pipeline
 from eventflow.streaming.relay import relay_notices
 
@@ -27,7 +27,7 @@ def stream_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     run = Run.start(spark, "stream_topic")
     table = run.table()
     finish(run_pipeline(spark, topic_of(folder), table, run.checkpoint("landing"), location=run.warehouse_location))
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def batch_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def batch_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     run = Run.start(spark, "batch_topic")
     table = run.table()
     run_batch(spark, topic_of(folder), table, location=run.warehouse_location)
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def micro_batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def notices_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     topic, table = run.topic(), run.table()
     finish(relay_notices(_notice_stream(spark, folder), topic, run.checkpoint("relay")))
     finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), location=run.warehouse_location))
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def _notice_stream(spark: SparkSession, folder: str) -> DataFrame:

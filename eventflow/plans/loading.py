@@ -24,6 +24,7 @@ from eventflow.sources.staged_csv import (
     write_csv_dataset,
 )
 from eventflow.sources.topics import read_topic
+from eventflow.sources.warehouse import read_table
 from eventflow.streaming.pipeline import run_pipeline
 from eventflow.streaming.relay import relay_inserts
 
@@ -116,7 +117,7 @@ def source_rows_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     topic, table = run.topic(), run.table()
     finish(relay_inserts(source_table_of(spark, folder), topic, run.checkpoint("relay"), key=F.lit("key")))
     finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), location=run.warehouse_location))
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,4 +128,4 @@ def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     topic, table = run.topic(), run.table()
     finish(relay_inserts(operational, topic, run.checkpoint("relay"), key=F.lit("key")))
     finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), location=run.warehouse_location))
-    return spark.table(table)
+    return read_table(spark, table)

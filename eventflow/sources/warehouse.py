@@ -86,3 +86,11 @@ def table_properties(spark: SparkSession, table: str, prefix: str = "") -> dict[
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
     spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ({_sql_text(key)} = {_sql_text(value)})")
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table's current rows. The file listing is refreshed first: appends made by a
+    stream's micro-batches run in the stream's own session, and this session's cached listing
+    would not see their files."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
