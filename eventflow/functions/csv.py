@@ -26,8 +26,14 @@ _RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)(?:\n|\z)'
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The raw fields of one CSV line, quotes still in place, as ``array<string>``."""
-    return F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(_FIELD), 1)
+    """The raw fields of one CSV line, quotes still in place, as ``array<string>``.
+
+    A line without a double quote is split on commas directly; only quoted lines need the
+    regular expression.
+    """
+    c = col(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
+    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -36,6 +42,12 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(col(text), F.lit(_RECORD), 1)
 
 
+def strip_final_cr(line: ColumnOrName) -> Column:
+    """The line without one trailing CR (the CR of a CRLF line ending)."""
+    c = col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
 def unquote_csv_field(raw: ColumnOrName) -> Column:
     """A raw field's value: unquoted empty is null, ``""`` is empty text, a quoted field loses
     its quotes and un-doubles inner ones, and any other text is kept exactly (spaces and

@@ -14,7 +14,8 @@ def decode_utf8(raw: ColumnOrName) -> Column:
     A null stays null and empty bytes give empty text. Never raises, so one bad message cannot
     fail a stream.
     """
-    return F.make_valid_utf8(col(raw).cast("string"))
+    text = col(raw).cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(text))
 
 
 def normalize_event_name(name: ColumnOrName) -> Column:

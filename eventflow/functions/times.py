@@ -35,10 +35,17 @@ def parse_event_time(text: ColumnOrName) -> Column:
 def wall_clock_to_instant(wall_clock: ColumnOrName, zone: str = "UTC") -> Column:
     """Read a ``timestamp_ntz`` wall-clock time in ``zone`` and return the instant.
 
-    The zone is spelled into the text being cast, so the session zone plays no part.
+    The wall clock is first moved to UTC with ``convert_timezone`` (zone-less arithmetic on
+    both sides), then its fields become microseconds since the epoch. Nothing goes through the
+    session zone, so a time in a daylight-saving gap of the session zone is not moved.
     """
-    c = col(wall_clock)
-    return F.concat(c.cast("string"), F.lit(" " + zone)).cast("timestamp")
+    n = col(wall_clock)
+    if zone.upper() not in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
+        n = F.convert_timezone(F.lit(zone), F.lit("UTC"), n)
+    days = F.unix_date(n.cast("date")).cast("bigint")
+    minutes = F.hour(n).cast("bigint") * 60 + F.minute(n).cast("bigint")
+    second_micros = (F.date_part(F.lit("SECOND"), n) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_micros(days * 86_400_000_000 + minutes * 60_000_000 + second_micros)
 
 
 def iso_event_time(wall_clock: ColumnOrName) -> Column:

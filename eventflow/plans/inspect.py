@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.csv import strip_final_cr
 from eventflow.functions.text import decode_utf8
 from eventflow.functions.times import format_event_time
 from eventflow.operators.messages import conform_to_warehouse, parse_values, select_topic
@@ -153,7 +154,7 @@ def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
 def load_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a load appends from each staged file: its non-empty lines after the header."""
     lines = load(spark, folder, "csv_lines")
-    is_data = (F.col("line_no") > 1) & (F.regexp_replace("line", "\r\\z", "") != "")
+    is_data = (F.col("line_no") > 1) & (strip_final_cr("line") != "")
     return lines.groupBy("file_name").agg(F.count_if(is_data).cast("bigint").alias("rows_loaded"))
 
 

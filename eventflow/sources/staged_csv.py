@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.csv import csv_fields, csv_line, csv_records, unquote_csv_field
+from eventflow.functions.csv import (
+    csv_fields,
+    csv_line,
+    csv_records,
+    strip_final_cr,
+    unquote_csv_field,
+)
 from eventflow.functions.times import format_event_time, parse_event_time
 from eventflow.operators.joins import join_small_side
 from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN, SOURCE_SCHEMA
@@ -54,7 +60,7 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
     clean = lines.select(
         "file_name",
         "line_no",
-        F.regexp_replace("line", "\r\\z", "").alias("line"),
+        strip_final_cr("line").alias("line"),
     )
     headers = (
         clean.where(F.col("line_no") == 1)
@@ -75,17 +81,31 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
         headers.drop("_bytes"),
         on=["file_name"],
         how="left",
-        size=F.length("file_name") + F.lit(64),
         size_source=headers,
         size_column=F.col("_bytes") + F.length("file_name") + F.lit(64),
     )
-    fields = csv_fields("line")
-    out = [F.col("file_name"), F.col("line_no")]
-    for name in columns:
-        pos = F.array_position("_header", F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(fields, pos))
-        out.append(_typed(name, unquote_csv_field(raw)))
-    return joined.select(*out)
+    # Split each line once into a named column; later projections pick fields out of it.
+    # (Inlining the split into every column would repeat it per column and per reference.)
+    split = joined.select("file_name", "line_no", "_header", csv_fields("line").alias("_fields"))
+    raw = split.select(
+        "file_name",
+        "line_no",
+        *[
+            F.try_element_at("_fields", _position(name)).alias(f"_raw_{i}")
+            for i, name in enumerate(columns)
+        ],
+    )
+    return raw.select(
+        "file_name",
+        "line_no",
+        *[_typed(name, unquote_csv_field(f"_raw_{i}")) for i, name in enumerate(columns)],
+    )
+
+
+def _position(name: str) -> F.Column:
+    """1-based position of ``name`` in the header, null when the header lacks it."""
+    pos = F.array_position("_header", F.lit(name)).cast("int")
+    return F.when(pos > 0, pos)
 
 
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
