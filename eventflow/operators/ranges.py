@@ -9,7 +9,6 @@ aggregation.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -43,14 +42,3 @@ def records_in_time_range(records: DataFrame, t0: datetime | str, t1: datetime |
         F.col("_end").isNull() | (F.col("offset") < F.col("_end"))
     )
     return joined.where(inside).drop("_start", "_end")
-
-
-def kafka_time_range_options(topic: str, partitions: list[int], t0: datetime, t1: datetime) -> dict[str, str]:
-    """Kafka source options selecting the same ranges on a broker."""
-    def ms(t: datetime) -> int:
-        return int(t.astimezone(timezone.utc).timestamp() * 1000)
-
-    return {
-        "startingOffsetsByTimestamp": json.dumps({topic: {str(p): ms(t0) for p in partitions}}),
-        "endingOffsetsByTimestamp": json.dumps({topic: {str(p): ms(t1) for p in partitions}}),
-    }

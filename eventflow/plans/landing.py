@@ -9,10 +9,9 @@ from pyspark.sql import types as T
 
 from eventflow.functions.text import decode_utf8
 from eventflow.operators.messages import records_to_warehouse
-from eventflow.operators.ranges import records_in_time_range
 from eventflow.plans.inputs import Run, finish, table_path, topic_of
 from eventflow.schemas import WAREHOUSE_SCHEMA
-from eventflow.sources.topics import read_topic
+from eventflow.sources.topics import read_topic, read_topic_time_range
 from eventflow.sources.warehouse import append_rows, ensure_warehouse, read_table
 from eventflow.streaming.pipeline import run_batch, run_pipeline
 from eventflow.streaming.relay import relay_notices
@@ -62,8 +61,7 @@ def backfill_time_range(spark: SparkSession, folder: str) -> DataFrame:
     """Re-land one week of the event topic, chosen per partition by record timestamp."""
     run = Run.start(spark, "backfill")
     table = run.table()
-    records = read_topic(spark, topic_of(folder))
-    in_range = records_in_time_range(records, BACKFILL_START, BACKFILL_END)
+    in_range = read_topic_time_range(spark, topic_of(folder), BACKFILL_START, BACKFILL_END)
     rows = records_to_warehouse(in_range, topic=None, keep=["partition", "offset"])
     ensure_warehouse(spark, table, WAREHOUSE_SCHEMA, run.warehouse_location)
     append_rows(rows, table)

@@ -8,11 +8,13 @@ read as a batch or as a file stream and written by batch appends.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.operators.ranges import records_in_time_range
 from eventflow.schemas import EVENT_TOPIC, TOPIC_SCHEMA
 
 # Kafka's record columns under the names the rest of the pipeline uses.
@@ -155,3 +157,36 @@ def publish_stream(
             .start()
         )
     return writer.foreachBatch(lambda batch, batch_id: publish(batch, endpoint, batch_id)).start()
+
+
+def read_topic_time_range(
+    spark: SparkSession, endpoint: TopicEndpoint, t0: datetime | str, t1: datetime | str
+) -> DataFrame:
+    """Records whose offsets lie in each partition's range chosen by record timestamp.
+
+    A range starts at the first offset with a timestamp at or after ``t0`` and ends before the
+    first one at or after ``t1`` (or at the partition's end). On Kafka the broker resolves the
+    offsets (``startingTimestamp``/``endingTimestamp``, in epoch milliseconds); a table of
+    topic records is bounded with one aggregation per partition.
+    """
+    if endpoint.format == "kafka":
+        opts = kafka_read_options(endpoint, False)
+        opts.pop("startingOffsets", None)
+        opts.pop("endingOffsets", None)
+        opts.update(
+            {
+                "startingTimestamp": str(_epoch_ms(t0)),
+                "endingTimestamp": str(_epoch_ms(t1)),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
+        )
+        return spark.read.format("kafka").options(**opts).load().withColumnsRenamed(_KAFKA_RENAMES)
+    return records_in_time_range(read_topic(spark, endpoint), t0, t1)
+
+
+def _epoch_ms(t: datetime | str) -> int:
+    if isinstance(t, str):
+        t = datetime.fromisoformat(t)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=timezone.utc)
+    return int(t.timestamp() * 1000)
