@@ -22,18 +22,24 @@ def join_small_side(
     how: str = "inner",
     size: Column | None = None,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    size_source: DataFrame | None = None,
-    size_column: Column | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its measured size is at
     most ``max_broadcast_bytes``; beyond that, a shuffle join whose skewed keys adaptive
     execution splits.
 
-    ``size`` estimates one row of ``small`` in bytes (default 64). When ``small`` has dropped
-    the columns its size depends on, measure ``size_column`` over ``size_source`` instead.
+    ``small`` is materialised once, so measuring it and joining it do not compute it twice
+    (it is often an aggregate over the big side's input). ``size`` estimates one row of
+    ``small`` in bytes (default 64).
     """
-    source = small if size_source is None else size_source
-    measure = size_column if size_column is not None else (F.lit(64) if size is None else size)
-    if measured_bytes(source, measure) <= max_broadcast_bytes:
+    small = _materialised(small)
+    if measured_bytes(small, F.lit(64) if size is None else size) <= max_broadcast_bytes:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's reliable checkpoint folder, lineage cut; unchanged when
+    no checkpoint folder is set."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)

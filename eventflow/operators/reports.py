@@ -70,3 +70,28 @@ def rejected_event_times(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return parsed.where(
         F.col("event_time").isNotNull() & parse_event_time("event_time").isNull()
     ).select(*keep, F.col("event_time").alias("event_time_text"))
+
+
+def repeated_rows(df: DataFrame, columns: Sequence[str], count_name: str = "copies") -> DataFrame:
+    """Groups of rows equal in ``columns`` (nulls equal to nulls) that occur more than once,
+    with their number of copies. Combined map-side, so one very common row costs one partial
+    row per task."""
+    return (
+        df.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias(count_name))
+        .where(F.col(count_name) > 1)
+    )
+
+
+def redeliveries(records: DataFrame) -> DataFrame:
+    """Messages published more than once: equal topic, partition, key and value, with the
+    number of deliveries and the first and last offset."""
+    return (
+        records.groupBy("topic", "partition", "key", "value")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+        )
+        .where(F.col("deliveries") > 1)
+    )

@@ -12,6 +12,8 @@ from eventflow.functions.times import format_event_time
 from eventflow.operators.messages import conform_to_warehouse, parse_values, select_topic
 from eventflow.operators.reports import (
     all_fields_null,
+    redeliveries,
+    repeated_rows,
     partition_summary,
     preview,
     quantity_rule_violations,
@@ -19,7 +21,7 @@ from eventflow.operators.reports import (
     table_shapes,
 )
 from eventflow.plans.inputs import TABLES, load, source_table_of
-from eventflow.schemas import SEQ_COLUMN
+from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN
 from eventflow.sources.staged_csv import parse_staged_lines
 
 # The zone whose wall-clock times the operational rows hold, for conform_source_rows.
@@ -163,3 +165,30 @@ SELECT file_name,
        count(*) FILTER (WHERE line_no > 1 AND regexp_replace(line, '\r$', '') <> '')::BIGINT AS rows_loaded
 FROM csv_lines GROUP BY file_name
 """
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows as found that landed more than once (all seven values equal), with
+    their number of copies: the cost of at-least-once delivery so far."""
+    return repeated_rows(load(spark, folder, "landed_rows"), EVENT_COLUMNS)
+
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT event_id, name, event_name, category, item_id, item_quantity, event_time,
+       count(*)::BIGINT AS copies
+FROM landed_rows GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+def topic_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-topic messages delivered more than once (equal partition, key and value), with
+    delivery count and offset bounds; key and value as text."""
+    records = select_topic(load(spark, folder, "topic_records"))
+    return redeliveries(records).select(
+        "partition",
+        decode_utf8("key").alias("key"),
+        decode_utf8("value").alias("value"),
+        "deliveries",
+        "first_offset",
+        "last_offset",
+    )

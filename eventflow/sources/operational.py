@@ -131,6 +131,13 @@ class JdbcOperationalTable:
         opts.update({k: str(v) for k, v in extra.items()})
         return opts
 
+    def reset(self) -> None:
+        """Empty the table, keeping its definition (and so its identity column). Destructive.
+        Whether the identity restarts is up to the database; PostgreSQL needs
+        ``ALTER TABLE ... ALTER COLUMN insert_seq RESTART``."""
+        empty = self.spark.createDataFrame([], SOURCE_SCHEMA).drop(SEQ_COLUMN)
+        empty.write.format("jdbc").options(**self.options(truncate="true")).mode("overwrite").save()
+
     def read(self) -> DataFrame:
         return (
             self.spark.read.format("jdbc")

@@ -69,7 +69,6 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
             F.transform(
                 csv_fields(F.regexp_replace("line", "^﻿", "")), unquote_csv_field
             ).alias("_header"),
-            F.length("line").alias("_bytes"),
         )
         .dropDuplicates(["file_name"])
     )
@@ -78,11 +77,11 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
     # adaptive execution splits if one file holds most lines.
     joined = join_small_side(
         data,
-        headers.drop("_bytes"),
+        headers.select("file_name", "_header"),
         on=["file_name"],
         how="left",
-        size_source=headers,
-        size_column=F.col("_bytes") + F.length("file_name") + F.lit(64),
+        size=F.aggregate(F.col("_header"), F.lit(64), lambda acc, x: acc + F.coalesce(F.length(x), F.lit(0)))
+        + F.length("file_name"),
     )
     # Split each line once into a named column; later projections pick fields out of it.
     # (Inlining the split into every column would repeat it per column and per reference.)

@@ -114,3 +114,18 @@ def test_source_rows_land_unchanged_but_cleaned(spark, odd):
                        for a, b, c, d, e, q, t in rows), key=_key)
     got = sorted(spark_rows(loading.source_rows_to_warehouse(spark, odd)), key=_key)
     assert got == expected
+
+
+def test_topic_redeliveries_match_grouping(spark, odd):
+    import collections
+
+    groups = collections.defaultdict(list)
+    for p, o, k, v in _records(odd):
+        groups[(p, k, v)].append(o)
+    expected = sorted(
+        ((p, reference.decode(k), reference.decode(v), len(os_), min(os_), max(os_))
+         for (p, k, v), os_ in groups.items() if len(os_) > 1),
+        key=_key,
+    )
+    got = sorted((tuple(r) for r in inspect.topic_redeliveries(spark, odd).collect()), key=_key)
+    assert got == expected and expected

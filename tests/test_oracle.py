@@ -18,6 +18,7 @@ CASES = [
     (loading.relay_inserts_to_topic, loading.RELAY_INSERTS_TO_TOPIC_SQL),
     (loading.csv_round_trip, loading.SOURCE_ROWS_SQL),
     (loading.json_round_trip, loading.SOURCE_ROWS_SQL),
+    (inspect.duplicate_deliveries, inspect.DUPLICATE_DELIVERIES_SQL),
 ]
 
 

@@ -33,3 +33,17 @@ def test_preview_is_a_top_k(spark, sf0001):
 def test_staged_header_join_is_broadcast_when_small(spark, sf0001):
     plan = _plan(inspect.read_staged_csv(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "PythonUDF" not in plan
+
+
+def test_small_side_over_the_limit_is_shuffled(spark):
+    from pyspark.sql import functions as F
+
+    from eventflow.operators.joins import join_small_side
+
+    big = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
+    small = spark.range(7).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    broadcast = join_small_side(big, small, on=["k"])
+    shuffled = join_small_side(big, small, on=["k"], max_broadcast_bytes=0)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
