@@ -3,6 +3,8 @@ diagnostics. None of them writes anything."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +155,10 @@ def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     return parse_staged_lines(load(spark, folder, "csv_lines"))
 
 
+# The staged-file rules restated in DuckDB SQL (regular expressions and list functions).
+READ_STAGED_CSV_SQL = Path(__file__).with_name("staged_csv.sql").read_text()
+
+
 def load_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a load appends from each staged file: its non-empty lines after the header."""
     lines = load(spark, folder, "csv_lines")

@@ -14,6 +14,7 @@ from eventflow.functions.text import decode_utf8
 from eventflow.functions.times import parse_event_time
 from eventflow.functions.json import parse_message
 from eventflow.plans.inputs import Run, finish, load, source_table_of
+from eventflow.plans.inspect import READ_STAGED_CSV_SQL
 from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN, SOURCE_MESSAGE_SCHEMA, SOURCE_SCHEMA
 from eventflow.sources.operational import OperationalTable
 from eventflow.sources.staged_csv import (
@@ -120,6 +121,13 @@ def source_rows_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table)
 
 
+CSV_TO_WAREHOUSE_SQL = f"""
+SELECT event_id, name, replace(event_name, '_', ' ') AS event_name, category, item_id,
+       item_quantity::BIGINT AS item_quantity, timezone('UTC', event_time) AS event_time
+FROM ({READ_STAGED_CSV_SQL})
+"""
+
+
 def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Staged CSV files -> operational table -> topic -> warehouse table."""
     run = Run.start(spark, "csv_landing")

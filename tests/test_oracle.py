@@ -19,6 +19,8 @@ CASES = [
     (loading.csv_round_trip, loading.SOURCE_ROWS_SQL),
     (loading.json_round_trip, loading.SOURCE_ROWS_SQL),
     (inspect.duplicate_deliveries, inspect.DUPLICATE_DELIVERIES_SQL),
+    (inspect.read_staged_csv, inspect.READ_STAGED_CSV_SQL),
+    (loading.csv_to_warehouse, loading.CSV_TO_WAREHOUSE_SQL),
 ]
 
 
