@@ -16,7 +16,6 @@ from eventflow.functions.json import parse_message, row_to_json_of
 from eventflow.functions.text import decode_utf8, normalize_event_name
 from eventflow.functions.times import parse_event_time, wall_clock_to_instant
 from eventflow.schemas import (
-    EVENT_COLUMNS,
     EVENT_TOPIC,
     MESSAGE_SCHEMA,
     SOURCE_SCHEMA,
@@ -105,9 +104,5 @@ def conform_to_warehouse(rows: DataFrame, source_tz: str = "UTC", keep: Sequence
     )
 
 
-def event_columns() -> list[str]:
-    return list(EVENT_COLUMNS)
-
-
 def _is_binary(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.BinaryType)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from eventflow.functions.csv import strip_final_cr
 from eventflow.functions.text import decode_utf8
 from eventflow.functions.times import format_event_time
-from eventflow.operators.messages import conform_to_warehouse, parse_values, select_topic
+from eventflow.operators.messages import (
+    conform_to_warehouse,
+    decode_records,
+    parse_values,
+    select_topic,
+)
 from eventflow.operators.reports import (
     all_fields_null,
     redeliveries,
@@ -111,13 +116,7 @@ FROM topic_records GROUP BY topic, "partition"
 def scan_topic_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the event topic with key and payload as text, for inspection."""
     records = select_topic(load(spark, folder, "topic_records"))
-    return records.select(
-        "partition",
-        "offset",
-        "timestamp",
-        decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value"),
-    )
+    return decode_records(records, keep=["partition", "offset", "timestamp"])
 
 
 def parse_topic_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from eventflow.functions.json import parse_message
 from eventflow.plans.inputs import Run, finish, load, source_table_of
 from eventflow.plans.inspect import READ_STAGED_CSV_SQL
 from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN, SOURCE_MESSAGE_SCHEMA, SOURCE_SCHEMA
+from eventflow.sources.generate import shop_events_from_log as derive_shop_events
 from eventflow.sources.operational import OperationalTable
 from eventflow.sources.staged_csv import (
     EXPORT_COLUMNS,
@@ -87,6 +88,27 @@ def json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 SOURCE_ROWS_SQL = "SELECT * FROM source_rows"
 
 
+def shop_events_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's generic event log as shop events, ready to stage or load."""
+    return derive_shop_events(load(spark, folder, "events"))
+
+
+SHOP_EVENTS_FROM_LOG_SQL = """
+SELECT CAST(event_id AS VARCHAR) AS event_id,
+       'User ' || CAST(user_id AS VARCHAR) AS name,
+       CASE event_type WHEN 'click' THEN 'Click_item'
+                       WHEN 'view' THEN 'Click_item_description'
+                       WHEN 'purchase' THEN 'Purchase_item'
+                       ELSE 'Review_item' END AS event_name,
+       CASE user_id % 4 WHEN 0 THEN 'Food' WHEN 1 THEN 'Clothes'
+                        WHEN 2 THEN 'Eletronic' ELSE 'Game' END AS category,
+       sha1(props) AS item_id,
+       CAST(CASE WHEN event_type = 'purchase' THEN 1 + event_id % 5 ELSE 0 END AS INTEGER) AS item_quantity,
+       ts AS event_time
+FROM events
+"""
+
+
 def relay_inserts_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Capture every operational row and publish it as one JSON message under the constant
     key ``key``; the topic's messages as text."""

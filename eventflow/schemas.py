@@ -83,6 +83,10 @@ NOTICES_SCHEMA = T.StructType(
     ]
 )
 
+# The shop domain's event names and categories ("Eletronic" is spelled so in the data).
+EVENT_NAMES = ["Click_item", "Click_item_description", "Purchase_item", "Review_item"]
+CATEGORIES = ["Food", "Clothes", "Eletronic", "Game"]
+
 # The event topic and the notification channel the pipeline uses by default.
 EVENT_TOPIC = "shop.events"
 EVENT_CHANNEL = "event_change"

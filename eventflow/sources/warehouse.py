@@ -71,14 +71,6 @@ def append_rows(rows: DataFrame, table: str) -> int:
     return int(observation.get["rows"])
 
 
-def table_property(spark: SparkSession, table: str, key: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()
-    for r in rows:
-        if r["key"] == key:
-            return r["value"]
-    return None
-
-
 def table_properties(spark: SparkSession, table: str, prefix: str = "") -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()
     return {r["key"]: r["value"] for r in rows if r["key"].startswith(prefix)}

@@ -15,6 +15,7 @@ from eventflow.functions import (
     normalize_event_name,
     parse_event_time,
     parse_message,
+    purchase_quantity,
     unquote_csv_field,
     wall_clock_to_instant,
 )
@@ -145,3 +146,8 @@ def test_quantity_rule(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in rows], "n string, q int")
     got = [r[0] for r in df.select(breaks_quantity_rule("n", "q")).collect()]
     assert got == [c for _, _, c in rows]
+
+
+def test_purchase_quantity(spark):
+    df = spark.createDataFrame([("Purchase_item", 4), ("Click_item", 4), (None, 2)], "n string, q int")
+    assert [r[0] for r in df.select(purchase_quantity("n", "q")).collect()] == [4, 0, 0]

@@ -21,6 +21,7 @@ CASES = [
     (inspect.duplicate_deliveries, inspect.DUPLICATE_DELIVERIES_SQL),
     (inspect.read_staged_csv, inspect.READ_STAGED_CSV_SQL),
     (loading.csv_to_warehouse, loading.CSV_TO_WAREHOUSE_SQL),
+    (loading.shop_events_from_log, loading.SHOP_EVENTS_FROM_LOG_SQL),
 ]
 
 
@@ -29,3 +30,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_shop_events_match_published_counts(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    df = loading.shop_events_from_log(spark, sf0001)
+    counts = {r[0]: r[1] for r in df.groupBy("event_name").count().collect()}
+    assert counts == {"Click_item": 210, "Click_item_description": 188, "Purchase_item": 202, "Review_item": 400}
+    assert df.agg(F.sum("item_quantity")).first()[0] == 604
