@@ -118,6 +118,14 @@ def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
     ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Typed rows of the CSV files under ``path``, with the same rules as
+    ``parse_staged_lines``. Each file is read whole (one task per file, a quoted line break
+    kept in its record), so files should be of bounded size; very large files are better
+    staged as a table of lines first."""
+    return parse_staged_lines(read_csv_dataset(spark, path), columns)
+
+
 def export_lines(rows: DataFrame) -> DataFrame:
     """Each operational row as ``insert_seq`` and its CSV data line: eight fields in header
     order, integers in decimal, the time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, a null as an empty

@@ -71,6 +71,30 @@ def kafka_read_options(endpoint: TopicEndpoint, streaming: bool, max_per_trigger
     return opts
 
 
+def kafka_write_options(endpoint: TopicEndpoint) -> dict[str, str]:
+    """Options for the Kafka sink: the producer settings (``kafka.*``) and the topic."""
+    opts = {k: v for k, v in endpoint.options.items() if k.startswith("kafka.")}
+    opts["topic"] = endpoint.topic
+    return opts
+
+
+def kafka_time_range_options(endpoint: TopicEndpoint, t0: datetime | str, t1: datetime | str) -> dict[str, str]:
+    """Batch-read options selecting, per partition, the offsets from the first record at or
+    after ``t0`` to just before the first at or after ``t1``; a partition with no record at or
+    after ``t0`` contributes nothing."""
+    opts = kafka_read_options(endpoint, False)
+    opts.pop("startingOffsets", None)
+    opts.pop("endingOffsets", None)
+    opts.update(
+        {
+            "startingTimestamp": str(_epoch_ms(t0)),
+            "endingTimestamp": str(_epoch_ms(t1)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+    )
+    return opts
+
+
 def _file_reader(reader, endpoint: TopicEndpoint):
     reader = reader.schema(TOPIC_SCHEMA)
     if endpoint.glob:
@@ -128,9 +152,7 @@ def _as_records(messages: DataFrame, endpoint: TopicEndpoint, batch_id: int) ->
 def publish(messages: DataFrame, endpoint: TopicEndpoint, batch_id: int = 0) -> None:
     """Write a batch frame of ``key``/``value`` messages to the topic. Errors propagate."""
     if endpoint.format == "kafka":
-        messages.select("key", "value").write.format("kafka").options(**endpoint.options).option(
-            "topic", endpoint.topic
-        ).save()
+        messages.select("key", "value").write.format("kafka").options(**kafka_write_options(endpoint)).save()
         return
     _as_records(messages, endpoint, batch_id).write.mode("append").parquet(endpoint.path)
 
@@ -150,12 +172,7 @@ def publish_stream(
         **(trigger or {"availableNow": True})
     )
     if endpoint.format == "kafka":
-        return (
-            writer.format("kafka")
-            .options(**endpoint.options)
-            .option("topic", endpoint.topic)
-            .start()
-        )
+        return writer.format("kafka").options(**kafka_write_options(endpoint)).start()
     return writer.foreachBatch(lambda batch, batch_id: publish(batch, endpoint, batch_id)).start()
 
 
@@ -170,16 +187,7 @@ def read_topic_time_range(
     topic records is bounded with one aggregation per partition.
     """
     if endpoint.format == "kafka":
-        opts = kafka_read_options(endpoint, False)
-        opts.pop("startingOffsets", None)
-        opts.pop("endingOffsets", None)
-        opts.update(
-            {
-                "startingTimestamp": str(_epoch_ms(t0)),
-                "endingTimestamp": str(_epoch_ms(t1)),
-                "startingOffsetsByTimestampStrategy": "latest",
-            }
-        )
+        opts = kafka_time_range_options(endpoint, t0, t1)
         return spark.read.format("kafka").options(**opts).load().withColumnsRenamed(_KAFKA_RENAMES)
     return records_in_time_range(read_topic(spark, endpoint), t0, t1)
 

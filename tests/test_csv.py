@@ -137,3 +137,20 @@ def test_round_trip_keeps_odd_values(spark):
     for f in files:
         with open(os.path.join(run.path("csv"), f), encoding="utf-8", newline="") as fh:
             assert fh.readline() == ",".join(SOURCE_SCHEMA.names) + "\n"
+
+
+def test_staged_files_on_disk(spark):
+    from eventflow.sources.staged_csv import read_staged_files
+
+    run = Run.start(spark, "files")
+    folder = run.path("staged")
+    os.makedirs(folder)
+    # Made-up staged files: one with CRLF and a byte-order mark, one with a quoted line break.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("﻿event_id,item_quantity\r\nx,1\r\n\r\ny,\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('name,event_id\n"two\nlines",z\n')
+    got = {r["event_id"]: r for r in read_staged_files(spark, folder).collect()}
+    assert set(got) == {"x", "y", "z"}
+    assert got["x"]["item_quantity"] == 1 and got["y"]["item_quantity"] is None
+    assert got["z"]["name"] == "two\nlines"

@@ -3,7 +3,13 @@
 from datetime import datetime, timezone
 
 from eventflow.sources.operational import JdbcOperationalTable
-from eventflow.sources.topics import _epoch_ms, kafka_read_options, kafka_topic
+from eventflow.sources.topics import (
+    _epoch_ms,
+    kafka_read_options,
+    kafka_time_range_options,
+    kafka_topic,
+    kafka_write_options,
+)
 
 
 def test_kafka_reads_from_earliest_and_fails_on_gaps():
@@ -27,3 +33,16 @@ def test_jdbc_options(spark):
     table = JdbcOperationalTable(spark, "jdbc:postgresql://db/shop", "public.events", {"user": "u"}, num_partitions=4)
     opts = table.options(batchsize=500)
     assert opts == {"url": "jdbc:postgresql://db/shop", "dbtable": "public.events", "user": "u", "batchsize": "500"}
+
+
+def test_kafka_sink_gets_producer_settings_only():
+    ep = kafka_topic("broker:9092", "shop.events", **{"kafka.acks": "all"})
+    assert kafka_write_options(ep) == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all", "topic": "shop.events"}
+
+
+def test_kafka_time_range():
+    ep = kafka_topic("broker:9092", "shop.events")
+    opts = kafka_time_range_options(ep, datetime(2026, 3, 10, tzinfo=timezone.utc), "2026-03-17T00:00:00")
+    assert opts["startingTimestamp"] == "1773100800000" and opts["endingTimestamp"] == "1773705600000"
+    assert "startingOffsets" not in opts and "endingOffsets" not in opts
+    assert opts["startingOffsetsByTimestampStrategy"] == "latest"
