@@ -1,4 +1,5 @@
-"""Options built for the production connectors (no broker or database runs here)."""
+"""Options built for the production connectors (no broker or database runs here). Host names,
+table names and user names below are made up for the test."""
 
 from datetime import datetime, timezone
 

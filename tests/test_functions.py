@@ -21,6 +21,7 @@ from eventflow.functions import (
 )
 from eventflow.schemas import MESSAGE_SCHEMA
 
+# Event-time texts made up for the test, with the value each must give.
 TIMES = [
     ("2023-10-15T08:30:12.123456", datetime(2023, 10, 15, 8, 30, 12, 123456)),
     ("2023-10-15T08:30:12.12", datetime(2023, 10, 15, 8, 30, 12, 120000)),
@@ -79,6 +80,8 @@ def test_event_names(spark):
     assert got == ["Click item", "Click item description", "Purchase item", "Review item", "a  b", "plain", None]
 
 
+# Message payloads made up for the test (some deliberately broken), with the event id and
+# quantity each must give.
 MESSAGES = [
     ('{"event_id":"a","item_quantity":3,"x":1}', "a", 3),
     ('{"event_id":"a"}', "a", None),
