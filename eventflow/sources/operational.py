@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SEQ_COLUMN, SOURCE_SCHEMA
 
@@ -49,11 +51,43 @@ class OperationalTable:
         """All rows, as a batch frame."""
         return self._reader(self.spark.read).parquet(self.path)
 
-    def max_seq(self) -> int | None:
-        """The largest ``insert_seq``, or None for an empty table (answered from Parquet
-        footers when aggregate push-down is on)."""
-        row = self.read().agg(F.max(SEQ_COLUMN).alias("m")).first()
-        return None if row is None else row["m"]
+    @property
+    def _identity_path(self) -> str:
+        # A folder whose name starts with "_" is skipped by every reader of the table.
+        return f"{self.path}/_identity"
+
+    def _identity_hint(self) -> int | None:
+        """The largest identity recorded by the last append through this class, if any."""
+        if self.glob:
+            return None
+        try:
+            row = self.spark.read.parquet(self._identity_path).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row["high"]
+
+    def max_seq(self, above: int | None = None) -> int | None:
+        """The largest ``insert_seq`` (only rows above ``above`` if given), or None.
+
+        Identities grow with insertion, so only rows at or above the high-water mark recorded
+        by the last append can hold the maximum, and Parquet row-group statistics skip every
+        older row group: the cost follows the newest data, not the table size. A stale mark
+        only widens the scan; a mark ahead of the rows (the table was changed by other means)
+        falls back to a plain scan.
+        """
+        floor = None if above is None else above + 1
+        hint = self._identity_hint()
+        if hint is not None and (floor is None or hint > floor):
+            latest = self._max_from(hint)
+            if latest is not None:
+                return latest
+        return self._max_from(floor)
+
+    def _max_from(self, floor: int | None) -> int | None:
+        rows = self.read()
+        if floor is not None:
+            rows = rows.where(F.col(SEQ_COLUMN) >= F.lit(floor))
+        return rows.agg(F.max(SEQ_COLUMN).alias("m")).first()["m"]
 
     # -- inserts --------------------------------------------------------------------------
     def append(self, rows: DataFrame, order_by: Sequence[str] = ()) -> int:
@@ -74,10 +108,16 @@ class OperationalTable:
             (F.lit(base) + F.monotonically_increasing_id()).alias(SEQ_COLUMN), *cols
         )
         observation = Observation()
-        with_seq.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            self.path
-        )
-        return int(observation.get["rows"])
+        with_seq.observe(
+            observation, F.count(F.lit(1)).alias("rows"), F.max(SEQ_COLUMN).alias("high")
+        ).write.mode("append").parquet(self.path)
+        metrics = observation.get
+        if metrics["high"] is not None:
+            mark = T.StructType([T.StructField("high", T.LongType(), False)])
+            self.spark.createDataFrame([(int(metrics["high"]),)], mark).write.mode("overwrite").parquet(
+                self._identity_path
+            )
+        return int(metrics["rows"])
 
     # -- capture --------------------------------------------------------------------------
     def capture_since(self, low: int | None) -> tuple[DataFrame, int | None]:
@@ -87,8 +127,8 @@ class OperationalTable:
         it. The returned rows are bounded ``low < insert_seq <= high`` in the scan itself, so a
         row inserted after ``high`` was read waits for the next capture.
         """
-        latest = self.max_seq()
-        high = low if latest is None or (low is not None and latest <= low) else latest
+        latest = self.max_seq(above=low)
+        high = low if latest is None else latest
         if high is None:
             return self.read().where(F.lit(False)), None
         return _with_seq_bounds(self.read(), low, high), high
@@ -145,9 +185,16 @@ class JdbcOperationalTable:
             .load()
         )
 
-    def max_seq(self) -> int | None:
-        row = self.read().agg(F.max(SEQ_COLUMN).alias("m")).first()
-        return None if row is None else row["m"]
+    def max_seq(self, above: int | None = None) -> int | None:
+        """The largest ``insert_seq`` (above ``above`` if given), computed by the database."""
+        rows = (
+            self.spark.read.format("jdbc")
+            .options(**self.options(pushDownAggregate="true"))
+            .load()
+        )
+        if above is not None:
+            rows = rows.where(F.col(SEQ_COLUMN) > F.lit(above))
+        return rows.agg(F.max(SEQ_COLUMN).alias("m")).first()["m"]
 
     def append(self, rows: DataFrame, order_by: Sequence[str] = ()) -> int:
         cols = [
@@ -167,8 +214,8 @@ class JdbcOperationalTable:
         return int(observation.get["rows"])
 
     def capture_since(self, low: int | None) -> tuple[DataFrame, int | None]:
-        latest = self.max_seq()
-        high = low if latest is None or (low is not None and latest <= low) else latest
+        latest = self.max_seq(above=low)
+        high = low if latest is None else latest
         if high is None:
             return self.read().where(F.lit(False)), None
         lower = 0 if low is None else low

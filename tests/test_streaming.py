@@ -77,3 +77,29 @@ def test_capture_since_bounds_reach_the_scan(spark, odd):
     assert nothing.count() == 0 and high3 == high
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(insert_seq" in plan
+
+
+def test_identity_mark_keeps_appends_above_every_row(spark, odd):
+    run = Run.start(spark, "identity")
+    table = OperationalTable(spark, run.path("op"))
+    rows = load(spark, odd, "source_rows").drop("insert_seq")
+    table.reset()
+    n1 = table.append(rows)
+    first_high = table.max_seq()
+    assert table.read().count() == n1 and first_high >= n1
+    # Rows written by other means above the mark are still seen.
+    extra = load(spark, odd, "source_rows").limit(3).withColumn("insert_seq", F.col("insert_seq") + F.lit(first_high))
+    extra.select(*SOURCE_SCHEMA.names).write.mode("append").parquet(table.path)
+    top = table.read().agg(F.max("insert_seq")).first()[0]
+    assert table.max_seq() == top
+    table.append(rows)
+    seqs = [r[0] for r in table.read().select("insert_seq").collect()]
+    assert len(seqs) == len(set(seqs)) == 2 * n1 + 3
+    assert min(s for s in seqs if s > top) > top
+    # A reset empties the table and its mark: identities start afresh.
+    table.reset()
+    table.append(rows.limit(5))
+    assert sorted(r[0] for r in table.read().select("insert_seq").collect())[0] == 1
+    # Capture bounds use the mark too.
+    part, high = table.capture_since(2)
+    assert high == table.max_seq() and part.count() == 3
