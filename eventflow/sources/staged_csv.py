@@ -83,21 +83,19 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
         size=F.aggregate(F.col("_header"), F.lit(64), lambda acc, x: acc + F.coalesce(F.length(x), F.lit(0)))
         + F.length("file_name"),
     )
-    # Split each line once into a named column; later projections pick fields out of it.
-    # (Inlining the split into every column would repeat it per column and per reference.)
-    split = joined.select("file_name", "line_no", "_header", csv_fields("line").alias("_fields"))
-    raw = split.select(
+    # Split and unquote each line once, into an array of values; each column then picks its
+    # value out of it. (One expression per column over the raw line would repeat the split,
+    # and a fused stage that large is too big for the JVM to compile.)
+    values = joined.select(
         "file_name",
         "line_no",
-        *[
-            F.try_element_at("_fields", _position(name)).alias(f"_raw_{i}")
-            for i, name in enumerate(columns)
-        ],
+        "_header",
+        F.transform(csv_fields("line"), unquote_csv_field).alias("_values"),
     )
-    return raw.select(
+    return values.select(
         "file_name",
         "line_no",
-        *[_typed(name, unquote_csv_field(f"_raw_{i}")) for i, name in enumerate(columns)],
+        *[_typed(name, F.try_element_at("_values", _position(name))) for name in columns],
     )
 
 
