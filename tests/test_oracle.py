@@ -39,3 +39,13 @@ def test_shop_events_match_published_counts(spark, sf0001):
     counts = {r[0]: r[1] for r in df.groupBy("event_name").count().collect()}
     assert counts == {"Click_item": 210, "Click_item_description": 188, "Purchase_item": 202, "Review_item": 400}
     assert df.agg(F.sum("item_quantity")).first()[0] == 604
+
+
+def test_shop_events_do_not_depend_on_partitioning(spark, sf001):
+    from eventflow.plans.inputs import load
+    from eventflow.sources.generate import shop_events_from_log
+
+    log = load(spark, sf001, "events")
+    one = sorted(map(tuple, shop_events_from_log(log.coalesce(1)).collect()))
+    many = sorted(map(tuple, shop_events_from_log(log.repartition(13)).collect()))
+    assert one == many
