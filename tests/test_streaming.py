@@ -103,3 +103,23 @@ def test_identity_mark_keeps_appends_above_every_row(spark, odd):
     # Capture bounds use the mark too.
     part, high = table.capture_since(2)
     assert high == table.max_seq() and part.count() == 3
+
+
+def test_relay_resumes_after_the_last_captured_row(spark, odd):
+    from eventflow.streaming.relay import relay_inserts
+
+    run = Run.start(spark, "relay_restart")
+    table = OperationalTable(spark, run.path("op"))
+    rows = load(spark, odd, "source_rows").drop("insert_seq")
+    table.reset()
+    n = table.append(rows)
+    topic, ck = run.topic(), run.checkpoint("relay")
+    finish(relay_inserts(table, topic, ck, key=F.lit("key")))
+    assert read_topic(spark, topic).count() == n
+    finish(relay_inserts(table, topic, ck, key=F.lit("key")))
+    assert read_topic(spark, topic).count() == n
+    table.append(rows.limit(7))
+    finish(relay_inserts(table, topic, ck, key=F.lit("key")))
+    published = read_topic(spark, topic)
+    assert published.count() == n + 7
+    assert published.where(F.col("key").cast("string") != "key").count() == 0
