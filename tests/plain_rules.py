@@ -1,4 +1,4 @@
-"""Plain-Python statements of the parsing rules, used as brute-force references in tests.
+"""Plain-Python statements of the parsing rules, used as brute-force statements in tests.
 
 They restate the rules record by record, independently of the Spark expressions under test.
 """

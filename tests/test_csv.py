@@ -17,7 +17,7 @@ from eventflow.sources.staged_csv import (
     read_csv_dataset,
     write_csv_dataset,
 )
-from tests import reference
+from tests import plain_rules as rules
 
 
 def _lines(folder):
@@ -32,7 +32,7 @@ def _key(row):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_read_staged_csv_matches_rules(spark, request, which):
     folder = request.getfixturevalue(which)
-    expected = reference.staged_rows(_lines(folder))
+    expected = rules.staged_rows(_lines(folder))
     got = [tuple(r) for r in inspect.read_staged_csv(spark, folder).collect()]
     assert sorted(got, key=_key) == sorted(expected, key=_key)
 
@@ -86,7 +86,7 @@ def test_load_assigns_increasing_identity_per_file(spark, odd):
     staged = parse_staged_lines(lines).collect()
     # Rows of one file come back in line order when sorted by identity.
     by_seq = sorted(rows, key=lambda r: r["insert_seq"])
-    key = lambda r: tuple(r[c] for c in reference.FIELDS)
+    key = lambda r: tuple(r[c] for c in rules.FIELDS)
     assert sorted(map(key, rows), key=_key) == sorted(map(key, staged), key=_key)
     assert by_seq[0]["insert_seq"] >= 1
     # Loading twice after a reset gives the same table.

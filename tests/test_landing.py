@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from eventflow.plans import inspect, landing, loading
-from tests import reference
+from tests import plain_rules as rules
 from tests.oracle import spark_rows
 
 
@@ -25,7 +25,7 @@ def _key(row):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_batch_landing_matches_rules(spark, request, which):
     folder = request.getfixturevalue(which)
-    expected = [reference.warehouse_row(r[3]) for r in _records(folder)]
+    expected = [rules.warehouse_row(r[3]) for r in _records(folder)]
     got = spark_rows(landing.batch_topic_to_warehouse(spark, folder))
     assert sorted(got, key=_key) == sorted(expected, key=_key)
 
@@ -41,8 +41,8 @@ def test_stream_equals_batch(spark, request, which):
 def test_parse_topic_messages_matches_rules(spark, odd):
     expected = []
     for p, o, _, v in _records(odd):
-        m = reference.parse_message(reference.decode(v))
-        expected.append((p, o, *[m[f] for f in reference.FIELDS]))
+        m = rules.parse_message(rules.decode(v))
+        expected.append((p, o, *[m[f] for f in rules.FIELDS]))
     got = spark_rows(inspect.parse_topic_messages(spark, odd))
     assert sorted(got, key=_key) == sorted(expected, key=_key)
 
@@ -53,7 +53,7 @@ def test_scan_topic_text_decodes_with_replacement(spark, odd):
     rows = con.sql(
         f"SELECT \"partition\", \"offset\", key, value FROM read_parquet('{path}') WHERE topic = 'shop.events'"
     ).fetchall()
-    expected = sorted((p, o, reference.decode(k), reference.decode(v)) for p, o, k, v in rows)
+    expected = sorted((p, o, rules.decode(k), rules.decode(v)) for p, o, k, v in rows)
     got = sorted((r[0], r[1], r[3], r[4]) for r in inspect.scan_topic_text(spark, odd).collect())
     assert got == expected
     assert any(v is not None and "�" in v for *_, v in got)
@@ -62,9 +62,9 @@ def test_scan_topic_text_decodes_with_replacement(spark, odd):
 def test_malformed_report_lists_all_null_rows(spark, odd):
     expected = set()
     for p, o, _, v in _records(odd):
-        m = reference.parse_message(reference.decode(v))
+        m = rules.parse_message(rules.decode(v))
         if all(x is None for x in m.values()):
-            expected.add((p, o, reference.decode(v)))
+            expected.add((p, o, rules.decode(v)))
     got = {tuple(r) for r in inspect.malformed_message_report(spark, odd).collect()}
     assert got == expected and expected
 
@@ -72,8 +72,8 @@ def test_malformed_report_lists_all_null_rows(spark, odd):
 def test_time_failures_are_present_but_rejected(spark, odd):
     expected = set()
     for p, o, _, v in _records(odd):
-        t = reference.parse_message(reference.decode(v))["event_time"]
-        if t is not None and reference.wall_clock(t) is None:
+        t = rules.parse_message(rules.decode(v))["event_time"]
+        if t is not None and rules.wall_clock(t) is None:
             expected.add((p, o, t))
     got = {tuple(r) for r in inspect.event_time_parse_failures(spark, odd).collect()}
     assert got == expected and expected
@@ -91,7 +91,7 @@ def test_backfill_takes_offset_ranges_by_timestamp(spark, sf001):
     SELECT r."partition", r."offset", r.value FROM r JOIN b USING ("partition")
     WHERE b.s IS NOT NULL AND r."offset" >= b.s AND (b.e IS NULL OR r."offset" < b.e)
     """
-    expected = sorted(((p, o, *reference.warehouse_row(v)) for p, o, v in con.sql(sql).fetchall()), key=_key)
+    expected = sorted(((p, o, *rules.warehouse_row(v)) for p, o, v in con.sql(sql).fetchall()), key=_key)
     got = sorted(spark_rows(landing.backfill_time_range(spark, sf001)), key=_key)
     assert got == expected and expected
 
@@ -101,7 +101,7 @@ def test_notices_land_like_topic_records(spark, odd):
     path = os.path.join(odd, "notices.parquet")
     payloads = [r[0] for r in con.sql(
         f"SELECT payload FROM read_parquet('{path}') WHERE channel = 'event_change'").fetchall()]
-    expected = sorted((reference.warehouse_row(p.encode()) for p in payloads), key=_key)
+    expected = sorted((rules.warehouse_row(p.encode()) for p in payloads), key=_key)
     got = sorted(spark_rows(landing.notices_to_warehouse(spark, odd)), key=_key)
     assert got == expected
 
@@ -110,7 +110,7 @@ def test_source_rows_land_unchanged_but_cleaned(spark, odd):
     con = duckdb.connect()
     path = os.path.join(odd, "source_rows.parquet")
     rows = con.sql(f"SELECT event_id, name, event_name, category, item_id, item_quantity, event_time FROM read_parquet('{path}')").fetchall()
-    expected = sorted(((a, b, None if c is None else c.replace("_", " "), d, e, q, reference.utc_micros(t))
+    expected = sorted(((a, b, None if c is None else c.replace("_", " "), d, e, q, rules.utc_micros(t))
                        for a, b, c, d, e, q, t in rows), key=_key)
     got = sorted(spark_rows(loading.source_rows_to_warehouse(spark, odd)), key=_key)
     assert got == expected
@@ -123,7 +123,7 @@ def test_topic_redeliveries_match_grouping(spark, odd):
     for p, o, k, v in _records(odd):
         groups[(p, k, v)].append(o)
     expected = sorted(
-        ((p, reference.decode(k), reference.decode(v), len(os_), min(os_), max(os_))
+        ((p, rules.decode(k), rules.decode(v), len(os_), min(os_), max(os_))
          for (p, k, v), os_ in groups.items() if len(os_) > 1),
         key=_key,
     )

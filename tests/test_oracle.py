@@ -1,4 +1,4 @@
-"""Jobs with reference SQL give exactly the rows DuckDB gives over the same tables."""
+"""Jobs with DuckDB SQL give exactly the rows DuckDB gives over the same tables."""
 
 import pytest
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), sql, folder)
 
