@@ -28,6 +28,7 @@ JOBS = {
     "load_counts_by_file": inspect.load_counts_by_file,
     "duplicate_deliveries": inspect.duplicate_deliveries,
     "topic_redeliveries": inspect.topic_redeliveries,
+    "topic_lateness": inspect.topic_lateness,
     "stream_topic_to_warehouse": landing.stream_topic_to_warehouse,
     "batch_topic_to_warehouse": landing.batch_topic_to_warehouse,
     "micro_batch_row_counts": landing.micro_batch_row_counts,

@@ -95,3 +95,21 @@ def redeliveries(records: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") > 1)
     )
+
+
+def lateness_by_partition(landed: DataFrame, late_after_seconds: int) -> DataFrame:
+    """Per topic partition, how far producer time runs behind event time.
+
+    ``landed`` holds ``partition``, the producer ``timestamp`` and the landed ``event_time``
+    (an instant). Counted over records with an accepted event time: ``late`` when the producer
+    time is more than ``late_after_seconds`` after the event, ``ahead`` when it is before the
+    event (clock skew), and the largest lag in seconds.
+    """
+    lag = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000)
+    timed = landed.where(F.col("event_time").isNotNull()).select("partition", lag.alias("_lag"))
+    return timed.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("timed_messages"),
+        F.count_if(F.col("_lag") > F.lit(late_after_seconds)).alias("late"),
+        F.count_if(F.col("_lag") < F.lit(0)).alias("ahead"),
+        F.max("_lag").alias("max_lag_seconds"),
+    )

@@ -12,6 +12,7 @@ from eventflow.functions.csv import strip_final_cr
 from eventflow.functions.text import decode_utf8
 from eventflow.functions.times import format_event_time
 from eventflow.operators.messages import (
+    clean_messages,
     conform_to_warehouse,
     decode_records,
     parse_values,
@@ -19,6 +20,7 @@ from eventflow.operators.messages import (
 )
 from eventflow.operators.reports import (
     all_fields_null,
+    lateness_by_partition,
     redeliveries,
     repeated_rows,
     partition_summary,
@@ -197,3 +199,16 @@ def topic_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
         "first_offset",
         "last_offset",
     )
+
+
+# A message is late when it was produced more than this long after its event.
+LATE_AFTER_SECONDS = 3600
+
+
+def topic_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event-topic partition: messages with an accepted event time, how many were produced
+    more than an hour after the event, how many before it (clock skew), and the largest lag."""
+    records = select_topic(load(spark, folder, "topic_records"))
+    keep = ["partition", "timestamp"]
+    landed = clean_messages(parse_values(records, keep=keep), keep=keep)
+    return lateness_by_partition(landed, LATE_AFTER_SECONDS)

@@ -129,3 +129,27 @@ def test_topic_redeliveries_match_grouping(spark, odd):
     )
     got = sorted((tuple(r) for r in inspect.topic_redeliveries(spark, odd).collect()), key=_key)
     assert got == expected and expected
+
+
+def test_topic_lateness_matches_rules(spark, odd):
+    import collections
+
+    con = duckdb.connect()
+    path = os.path.join(odd, "topic_records.parquet")
+    rows = con.sql(
+        f"SELECT \"partition\", epoch_us(\"timestamp\"), value FROM read_parquet('{path}') WHERE topic = 'shop.events'"
+    ).fetchall()
+    acc = collections.defaultdict(lambda: [0, 0, 0, None])
+    for p, ts, v in rows:
+        t = rules.warehouse_row(v)[6]
+        if t is None:
+            continue
+        lag = (ts - t) / 1_000_000
+        a = acc[p]
+        a[0] += 1
+        a[1] += lag > 3600
+        a[2] += lag < 0
+        a[3] = lag if a[3] is None else max(a[3], lag)
+    expected = sorted((p, *a) for p, a in acc.items())
+    got = sorted(tuple(r) for r in inspect.topic_lateness(spark, odd).collect())
+    assert got == expected and any(r[2] > 0 for r in got) and any(r[3] > 0 for r in got)
