@@ -106,9 +106,11 @@ def lateness_by_partition(landed: DataFrame, late_after_seconds: int) -> DataFra
     event (clock skew), and the largest lag in seconds.
     """
     lag = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000)
-    timed = landed.where(F.col("event_time").isNotNull()).select("partition", lag.alias("_lag"))
-    return timed.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("timed_messages"),
+    # The lag is null without an accepted event time, and the aggregates skip nulls, so no
+    # filter is needed (one would evaluate the time expression a second time).
+    lags = landed.select("partition", lag.alias("_lag"))
+    return lags.groupBy("partition").agg(
+        F.count("_lag").alias("timed_messages"),
         F.count_if(F.col("_lag") > F.lit(late_after_seconds)).alias("late"),
         F.count_if(F.col("_lag") < F.lit(0)).alias("ahead"),
         F.max("_lag").alias("max_lag_seconds"),
