@@ -64,6 +64,29 @@ def export_source_csv(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(first.cast("bigint").alias(SEQ_COLUMN), "line")
 
 
+def _csv_field_sql(expr: str) -> str:
+    """DuckDB: a value as a CSV field, quoted exactly when empty or holding , " CR or LF."""
+    return (
+        f"CASE WHEN ({expr}) IS NULL THEN '' "
+        f"WHEN ({expr}) = '' OR regexp_matches({expr}, '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' ELSE ({expr}) END"
+    )
+
+
+EXPORT_SOURCE_CSV_SQL = (
+    "SELECT insert_seq, "
+    + " || ',' || ".join(
+        [
+            _csv_field_sql("CAST(insert_seq AS VARCHAR)"),
+            *[_csv_field_sql(c) for c in ["event_id", "name", "event_name", "category", "item_id"]],
+            _csv_field_sql("CAST(item_quantity AS VARCHAR)"),
+            _csv_field_sql("strftime(event_time, '%Y-%m-%d %H:%M:%S.%f')"),
+        ]
+    )
+    + " AS line FROM source_rows"
+)
+
+
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The operational table written as CSV and read back by header name."""
     run = Run.start(spark, "csv_round_trip")

@@ -22,6 +22,7 @@ CASES = [
     (inspect.read_staged_csv, inspect.READ_STAGED_CSV_SQL),
     (loading.csv_to_warehouse, loading.CSV_TO_WAREHOUSE_SQL),
     (loading.shop_events_from_log, loading.SHOP_EVENTS_FROM_LOG_SQL),
+    (loading.export_source_csv, loading.EXPORT_SOURCE_CSV_SQL),
 ]
 
 
