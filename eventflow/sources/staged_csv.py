@@ -67,7 +67,7 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
         .select(
             "file_name",
             F.transform(
-                csv_fields(F.regexp_replace("line", "^﻿", "")), unquote_csv_field
+                csv_fields(F.regexp_replace("line", "^\ufeff", "")), unquote_csv_field
             ).alias("_header"),
         )
         .dropDuplicates(["file_name"])

@@ -143,7 +143,7 @@ def staged_rows(lines: list[tuple[str, int, str]], columns=FIELDS) -> list[tuple
             if line.endswith("\r"):
                 line = line[:-1]
             if n == 1:
-                header = [csv_value(x) for x in split_csv(line.removeprefix("﻿"))]
+                header = [csv_value(x) for x in split_csv(line.removeprefix("\ufeff"))]
                 continue
             if line == "":
                 continue

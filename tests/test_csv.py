@@ -46,7 +46,7 @@ def test_header_binding_by_name(spark):
         ("f.csv", 4, ",c,1"),
         ("f.csv", 5, '"",d,x'),
         ("f.csv", 6, ""),
-        ("g.csv", 1, "﻿event_id,event_time,extra\r"),
+        ("g.csv", 1, "\ufeffevent_id,event_time,extra\r"),
         ("g.csv", 2, "e,2023-10-15T08:30:12.12,z\r"),
         ("g.csv", 3, "\r"),
         ("g.csv", 4, "f,2023-02-30 00:00:00,\r"),
@@ -123,7 +123,7 @@ def test_round_trip_keeps_odd_values(spark):
     run = Run.start(spark, "csv_odd")
     # Made-up rows with values that CSV writers and readers commonly mangle.
     names = ["plain", "", None, "NA", "  padded  ", 'quo"te', "com,ma", "line\nbreak", "cr\rlf\r\n",
-             "back\\slash", "ünï €", "x" * 5000, '"', '""', ",", "﻿bom"]
+             "back\\slash", "ünï €", "x" * 5000, '"', '""', ",", "\ufeffbom"]
     rows = [(i + 1, f"id{i}", n, "Purchase_item", "Food", "ab", i - 3, datetime(2026, 3, 8, 2, 30, 0, i))
             for i, n in enumerate(names)]
     rows.append((999, None, None, None, None, None, None, None))
@@ -147,7 +147,7 @@ def test_staged_files_on_disk(spark):
     os.makedirs(folder)
     # Made-up staged files: one with CRLF and a byte-order mark, one with a quoted line break.
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
-        f.write("﻿event_id,item_quantity\r\nx,1\r\n\r\ny,\r\n")
+        f.write("\ufeffevent_id,item_quantity\r\nx,1\r\n\r\ny,\r\n")
     with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as f:
         f.write('name,event_id\n"two\nlines",z\n')
     got = {r["event_id"]: r for r in read_staged_files(spark, folder).collect()}

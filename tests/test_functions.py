@@ -96,7 +96,7 @@ MESSAGES = [
     ('[{"event_id":"a"}]', None, None),
     ("not json", None, None),
     ("{}", None, None),
-    ("﻿{\"event_id\":\"a\"}", None, None),
+    ("\ufeff{\"event_id\":\"a\"}", None, None),
     ('{"event_id":"a"} trailing', "a", None),
     ('\n {\n "event_id": "a",\n "item_quantity": 4\n}', "a", 4),
     ("", None, None),
