@@ -29,6 +29,7 @@ def run_pipeline(
     source_tz: str = "UTC",
     location: str | None = None,
     on_batch: Callable[[int, int], None] | None = None,
+    allow_new_checkpoint: bool = False,
 ) -> StreamingQuery:
     """Provision the target, then start the checkpointed topic-to-table stream.
 
@@ -38,7 +39,9 @@ def run_pipeline(
     ensure_warehouse(spark, table, WAREHOUSE_SCHEMA, location)
     records = read_topic_stream(spark, endpoint, max_per_trigger)
     rows = records_to_warehouse(records, topic=None, source_tz=source_tz)
-    return append_stream(rows, table, checkpoint, trigger, on_batch=on_batch)
+    return append_stream(
+        rows, table, checkpoint, trigger, on_batch=on_batch, allow_new_checkpoint=allow_new_checkpoint
+    )
 
 
 def run_batch(

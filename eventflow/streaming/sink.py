@@ -84,13 +84,16 @@ def append_stream(
     trigger: dict | None = None,
     on_batch: Callable[[int, int], None] | None = None,
     query_name: str | None = None,
+    allow_new_checkpoint: bool = False,
 ) -> StreamingQuery:
     """Start a checkpointed append of ``stream`` into ``table``; returns the running query.
 
     ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``; the default
-    processes what is available and stops (``availableNow``).
+    processes what is available and stops (``availableNow``). Set ``allow_new_checkpoint``
+    when a second, different stream is meant to write into a table others already stream to.
     """
-    guard_checkpoint(stream.sparkSession, table, checkpoint)
+    if not allow_new_checkpoint:
+        guard_checkpoint(stream.sparkSession, table, checkpoint)
     writer = (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)

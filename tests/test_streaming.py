@@ -37,6 +37,11 @@ def test_new_checkpoint_on_streamed_target_is_refused(spark, sf0001):
     finish(run_pipeline(spark, topic_of(sf0001), table, run.checkpoint("a"), location=run.warehouse_location))
     with pytest.raises(NewCheckpointOnStreamedTarget):
         run_pipeline(spark, topic_of(sf0001), table, run.checkpoint("b"), location=run.warehouse_location)
+    # A second stream that is meant to share the table says so.
+    n = read_table(spark, table).count()
+    finish(run_pipeline(spark, topic_of(sf0001), table, run.checkpoint("b"),
+                        location=run.warehouse_location, allow_new_checkpoint=True))
+    assert read_table(spark, table).count() == 2 * n
 
 
 def test_batch_and_stream_writers_share_a_table(spark, sf0001):
