@@ -178,20 +178,16 @@ class JdbcOperationalTable:
         empty = self.spark.createDataFrame([], SOURCE_SCHEMA).drop(SEQ_COLUMN)
         empty.write.format("jdbc").options(**self.options(truncate="true")).mode("overwrite").save()
 
+    def _load(self, **extra: str) -> DataFrame:
+        """The table read over JDBC with these extra options."""
+        return self.spark.read.format("jdbc").options(**self.options(**extra)).load()
+
     def read(self) -> DataFrame:
-        return (
-            self.spark.read.format("jdbc")
-            .options(**self.options(preferTimestampNTZ="true"))
-            .load()
-        )
+        return self._load(preferTimestampNTZ="true")
 
     def max_seq(self, above: int | None = None) -> int | None:
         """The largest ``insert_seq`` (above ``above`` if given), computed by the database."""
-        rows = (
-            self.spark.read.format("jdbc")
-            .options(**self.options(pushDownAggregate="true"))
-            .load()
-        )
+        rows = self._load(pushDownAggregate="true")
         if above is not None:
             rows = rows.where(F.col(SEQ_COLUMN) > F.lit(above))
         return rows.agg(F.max(SEQ_COLUMN).alias("m")).first()["m"]
@@ -219,17 +215,11 @@ class JdbcOperationalTable:
         if high is None:
             return self.read().where(F.lit(False)), None
         lower = 0 if low is None else low
-        rows = (
-            self.spark.read.format("jdbc")
-            .options(
-                **self.options(
-                    preferTimestampNTZ="true",
-                    partitionColumn=SEQ_COLUMN,
-                    lowerBound=lower,
-                    upperBound=max(high, lower + 1),
-                    numPartitions=self.num_partitions,
-                )
-            )
-            .load()
+        rows = self._load(
+            preferTimestampNTZ="true",
+            partitionColumn=SEQ_COLUMN,
+            lowerBound=lower,
+            upperBound=max(high, lower + 1),
+            numPartitions=self.num_partitions,
         )
         return _with_seq_bounds(rows, low, high), high

@@ -47,3 +47,27 @@ def test_kafka_time_range():
     assert opts["startingTimestamp"] == "1773100800000" and opts["endingTimestamp"] == "1773705600000"
     assert "startingOffsets" not in opts and "endingOffsets" not in opts
     assert opts["startingOffsetsByTimestampStrategy"] == "latest"
+
+
+def test_jdbc_capture_bounds(spark, odd, monkeypatch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(os.path.join(odd, "source_rows.parquet"))
+    seen = []
+
+    def fake_load(self, **extra):
+        seen.append(extra)
+        return rows
+
+    monkeypatch.setattr(JdbcOperationalTable, "_load", fake_load)
+    table = JdbcOperationalTable(spark, "jdbc:postgresql://db/shop", "public.events", num_partitions=4)
+    top = rows.agg(F.max("insert_seq")).first()[0]
+    low = top - 10
+    part, high = table.capture_since(low)
+    assert high == top and part.count() == rows.where(F.col("insert_seq") > low).count()
+    assert seen[0] == {"pushDownAggregate": "true"}
+    assert seen[1]["partitionColumn"] == "insert_seq" and seen[1]["lowerBound"] == low and seen[1]["numPartitions"] == 4
+    nothing, same = table.capture_since(top)
+    assert same == top and nothing.count() == 0
