@@ -40,6 +40,15 @@ def join_small_side(
 def _materialised(df: DataFrame) -> DataFrame:
     """``df`` written to the session's reliable checkpoint folder, lineage cut; unchanged when
     no checkpoint folder is set."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def checkpoint_dir(spark) -> str | None:
+    """The session's reliable checkpoint folder, or None (also for sessions without a
+    SparkContext, such as Spark Connect clients)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except (AttributeError, RuntimeError, NotImplementedError):
+        return None

@@ -11,11 +11,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from eventflow.operators.joins import checkpoint_dir
+
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; jobs keep their "
