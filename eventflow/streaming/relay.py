@@ -23,10 +23,13 @@ def relay_inserts(
     checkpoint: str,
     key: Column | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream every inserted row to the topic as one message (rows present before the first
-    run included); a restart resumes after the last captured row."""
-    return publish_stream(to_messages(capture_inserts(table), key=key), endpoint, checkpoint, trigger)
+    run included); a restart resumes after the last captured row. ``max_files_per_trigger``
+    splits a large backlog into bounded micro-batches."""
+    captured = capture_inserts(table, max_files_per_trigger)
+    return publish_stream(to_messages(captured, key=key), endpoint, checkpoint, trigger)
 
 
 def notices_to_messages(notices: DataFrame, channel: str = EVENT_CHANNEL, key: Column | None = None) -> DataFrame:

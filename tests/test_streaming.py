@@ -124,7 +124,8 @@ def test_relay_resumes_after_the_last_captured_row(spark, odd):
     finish(relay_inserts(table, topic, ck, key=F.lit("key")))
     assert read_topic(spark, topic).count() == n
     table.append(rows.limit(7))
-    finish(relay_inserts(table, topic, ck, key=F.lit("key")))
+    table.append(rows.limit(2))
+    finish(relay_inserts(table, topic, ck, key=F.lit("key"), max_files_per_trigger=1))
     published = read_topic(spark, topic)
-    assert published.count() == n + 7
+    assert published.count() == n + 9
     assert published.where(F.col("key").cast("string") != "key").count() == 0
