@@ -29,6 +29,7 @@ JOBS = {
     "duplicate_deliveries": inspect.duplicate_deliveries,
     "topic_redeliveries": inspect.topic_redeliveries,
     "topic_lateness": inspect.topic_lateness,
+    "hop_counts_by_day": inspect.hop_counts_by_day,
     "stream_topic_to_warehouse": landing.stream_topic_to_warehouse,
     "batch_topic_to_warehouse": landing.batch_topic_to_warehouse,
     "micro_batch_row_counts": landing.micro_batch_row_counts,

@@ -63,3 +63,10 @@ def format_event_time(wall_clock: ColumnOrName) -> Column:
     s = col(wall_clock).cast("string")
     fraction = F.coalesce(F.substring(s, 21, 6), F.lit(""))
     return F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"))
+
+
+def utc_date(instant: ColumnOrName) -> Column:
+    """The UTC calendar date of an instant, computed from epoch microseconds (no session
+    zone)."""
+    days = F.floor(F.unix_micros(col(instant)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.csv import strip_final_cr
 from eventflow.functions.text import decode_utf8
-from eventflow.functions.times import format_event_time
+from eventflow.functions.times import format_event_time, parse_event_time, utc_date
 from eventflow.operators.messages import (
     clean_messages,
     conform_to_warehouse,
@@ -30,7 +30,7 @@ from eventflow.operators.reports import (
     table_shapes,
 )
 from eventflow.plans.inputs import TABLES, load, source_table_of
-from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN
+from eventflow.schemas import EVENT_CHANNEL, EVENT_COLUMNS, SEQ_COLUMN
 from eventflow.sources.staged_csv import parse_staged_lines
 
 # The zone whose wall-clock times the operational rows hold, for conform_source_rows.
@@ -212,3 +212,35 @@ def topic_lateness(spark: SparkSession, folder: str) -> DataFrame:
     keep = ["partition", "timestamp"]
     landed = clean_messages(parse_values(records, keep=keep), keep=keep)
     return lateness_by_partition(landed, LATE_AFTER_SECONDS)
+
+
+def hop_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC event day at each hop: staged files, operational table, change notices,
+    topic and warehouse. Rows whose time is missing or unreadable count under a null day.
+    One aggregation per hop, combined map-side, so a busy day costs one partial row per task."""
+    notices = load(spark, folder, "notices").where(F.col("channel") == F.lit(EVENT_CHANNEL))
+    hops = {
+        "staged_csv": parse_staged_lines(load(spark, folder, "csv_lines")).select(
+            F.col("event_time").cast("date").alias("event_date")
+        ),
+        "operational": load(spark, folder, "source_rows").select(
+            F.col("event_time").cast("date").alias("event_date")
+        ),
+        "change_notices": parse_values(notices, value="payload").select(
+            parse_event_time("event_time").cast("date").alias("event_date")
+        ),
+        "topic": parse_values(select_topic(load(spark, folder, "topic_records"))).select(
+            parse_event_time("event_time").cast("date").alias("event_date")
+        ),
+        "warehouse": load(spark, folder, "landed_rows").select(utc_date("event_time").alias("event_date")),
+    }
+    counts = [
+        df.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")).select(
+            "event_date", F.lit(hop).alias("hop"), "rows"
+        )
+        for hop, df in hops.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -5,7 +5,7 @@ from eventflow.plans.inputs import Run
 
 
 def test_cli_writes_a_job_result(spark, sf0001):
-    assert len(JOBS) == 30
+    assert len(JOBS) == 31
     out = Run.start(spark, "cli").path("out")
     main(["quantity_rule_violations", sf0001, "--output", out])
     assert spark.read.parquet(out).columns == ["insert_seq", "event_name", "item_quantity"]

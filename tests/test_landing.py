@@ -1,6 +1,7 @@
 """Topic records land as the rows the plain-Python statement of the rules gives."""
 
 import os
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -153,3 +154,31 @@ def test_topic_lateness_matches_rules(spark, odd):
     expected = sorted((p, *a) for p, a in acc.items())
     got = sorted(tuple(r) for r in inspect.topic_lateness(spark, odd).collect())
     assert got == expected and any(r[2] > 0 for r in got) and any(r[3] > 0 for r in got)
+
+
+def test_hop_counts_match_rules(spark, odd):
+    import collections
+
+    con = duckdb.connect()
+
+    def q(sql):
+        return con.sql(sql).fetchall()
+
+    def day(dt):
+        return None if dt is None else dt.date()
+
+    expected = collections.Counter()
+    lines = q(f"SELECT file_name, line_no, line FROM read_parquet('{odd}/csv_lines.parquet')")
+    for r in rules.staged_rows(lines):
+        expected[(day(r[-1]), "staged_csv")] += 1
+    for (t,) in q(f"SELECT event_time FROM read_parquet('{odd}/source_rows.parquet')"):
+        expected[(day(t), "operational")] += 1
+    for (p,) in q(f"SELECT payload FROM read_parquet('{odd}/notices.parquet') WHERE channel = 'event_change'"):
+        expected[(day(rules.wall_clock(rules.parse_message(p)["event_time"])), "change_notices")] += 1
+    for (v,) in q(f"SELECT value FROM read_parquet('{odd}/topic_records.parquet') WHERE topic = 'shop.events'"):
+        expected[(day(rules.wall_clock(rules.parse_message(rules.decode(v))["event_time"])), "topic")] += 1
+    for (us,) in q(f"SELECT epoch_us(event_time) FROM read_parquet('{odd}/landed_rows.parquet')"):
+        d = None if us is None else (datetime(1970, 1, 1) + timedelta(microseconds=us)).date()
+        expected[(d, "warehouse")] += 1
+    got = {(r["event_date"], r["hop"]): r["rows"] for r in inspect.hop_counts_by_day(spark, odd).collect()}
+    assert got == dict(expected)
