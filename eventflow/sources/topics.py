@@ -134,16 +134,23 @@ def read_topic_stream(
     return reader.parquet(endpoint.path).where(F.col("topic") == F.lit(endpoint.topic))
 
 
+# Offsets of one published batch occupy 2**44 values: room for the row ids of up to 2048
+# tasks (each id is the task index times 2**33 plus the row's position in the task).
+_BATCH_OFFSET_BITS = 44
+
+
 def _as_records(messages: DataFrame, endpoint: TopicEndpoint, batch_id: int) -> DataFrame:
     """Messages as stored topic records: the partition comes from the key's hash (a null key
-    is spread round-robin by row), the offset is unique and increases with the batch."""
+    is spread round-robin by row); the offset is unique and increases with the batch (gaps
+    are allowed, as on a broker)."""
     spread = F.coalesce(F.xxhash64("key"), F.monotonically_increasing_id())
+    base = F.lit(batch_id).cast("bigint") * F.lit(1 << _BATCH_OFFSET_BITS)
     return messages.select(
         "key",
         "value",
         F.lit(endpoint.topic).alias("topic"),
         F.pmod(spread, F.lit(endpoint.partitions)).cast("int").alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
+        (base + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
     )
