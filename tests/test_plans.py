@@ -49,24 +49,21 @@ def test_small_side_over_the_limit_is_shuffled(spark):
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
 
 
-def test_streamed_micro_batch_plan_is_narrow(spark, sf0001):
+def test_streamed_micro_batch_plan_is_narrow(spark, sf0001, capsys):
     from eventflow.plans.inputs import Run, finish
     from eventflow.sources.topics import read_topic_stream
 
-    plans = []
-
-    def capture(batch, batch_id):
-        batch.write.format("noop").mode("overwrite").save()
-        plans.append(batch._jdf.queryExecution().executedPlan().toString())
-
     run = Run.start(spark, "stream_plan")
     rows = records_to_warehouse(read_topic_stream(spark, topic_of(sf0001)), topic=None)
-    finish(
-        rows.writeStream.foreachBatch(capture)
+    query = (
+        rows.writeStream.format("noop")
         .option("checkpointLocation", run.checkpoint("plan"))
         .trigger(availableNow=True)
         .start()
     )
-    assert plans
-    for plan in plans:
-        assert "Exchange" not in plan and plan.count("from_json") == 1 and "EvalPython" not in plan
+    finish(query)
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "from_json" in plan and plan.count("from_json") == 1
+    assert "Exchange" not in plan and "EvalPython" not in plan
