@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 from eventflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SEQ_COLUMN, SOURCE_SCHEMA
 
 
+# File streams over insert-only data keep every file in view, whatever its age.
+FILE_STREAM_MAX_AGE = "36500d"
+
+
 def _with_seq_bounds(rows: DataFrame, low: int | None, high: int | None) -> DataFrame:
     cond = F.lit(True)
     if low is not None:
@@ -136,7 +140,10 @@ class OperationalTable:
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Inserted rows as a stream: every row present at the first run, then each new one.
         Rows are delivered once per checkpoint."""
-        reader = self._reader(self.spark.readStream)
+        # Every file of an insert-only table is an insert, however old. By default the file
+        # source skips a file whose modification time is more than 7 days older than the
+        # newest file it has seen (one copied in with its original time, say).
+        reader = self._reader(self.spark.readStream).option("maxFileAge", FILE_STREAM_MAX_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(self.path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.ranges import records_in_time_range
+from eventflow.sources.operational import FILE_STREAM_MAX_AGE
 from eventflow.schemas import EVENT_TOPIC, TOPIC_SCHEMA
 
 # Kafka's record columns under the names the rest of the pipeline uses.
@@ -128,7 +129,8 @@ def read_topic_stream(
             .load()
         )
         return df.withColumnsRenamed(_KAFKA_RENAMES)
-    reader = _file_reader(spark.readStream, endpoint)
+    # A stored topic is append-only: keep old files in view (see FILE_STREAM_MAX_AGE).
+    reader = _file_reader(spark.readStream, endpoint).option("maxFileAge", FILE_STREAM_MAX_AGE)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     return reader.parquet(endpoint.path).where(F.col("topic") == F.lit(endpoint.topic))

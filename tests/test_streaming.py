@@ -129,3 +129,29 @@ def test_relay_resumes_after_the_last_captured_row(spark, odd):
     published = read_topic(spark, topic)
     assert published.count() == n + 9
     assert published.where(F.col("key").cast("string") != "key").count() == 0
+
+
+def test_capture_keeps_old_backlog_files(spark, odd):
+    import glob
+    import os
+    import time
+
+    run = Run.start(spark, "old_files")
+    table = OperationalTable(spark, run.path("op"))
+    rows = load(spark, odd, "source_rows").select(*SOURCE_SCHEMA.names)
+    rows.repartition(4).write.mode("append").parquet(table.path)
+    month_ago = time.time() - 30 * 86400
+    for f in glob.glob(os.path.join(table.path, "*.parquet")):
+        os.utime(f, (month_ago, month_ago))
+    rows.limit(5).write.mode("append").parquet(table.path)
+    target = run.path("captured")
+    query = (
+        table.read_stream(max_files_per_trigger=1)
+        .writeStream.format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", run.checkpoint("c"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    finish(query)
+    assert spark.read.parquet(target).count() == rows.count() + 5
