@@ -131,7 +131,7 @@ def test_relay_resumes_after_the_last_captured_row(spark, odd):
     assert published.where(F.col("key").cast("string") != "key").count() == 0
 
 
-def test_capture_keeps_old_backlog_files(spark, odd):
+def test_capture_keeps_files_arriving_with_old_times(spark, odd):
     import glob
     import os
     import time
@@ -139,19 +139,14 @@ def test_capture_keeps_old_backlog_files(spark, odd):
     run = Run.start(spark, "old_files")
     table = OperationalTable(spark, run.path("op"))
     rows = load(spark, odd, "source_rows").select(*SOURCE_SCHEMA.names)
-    rows.repartition(4).write.mode("append").parquet(table.path)
+    target, ck = run.path("captured"), run.checkpoint("c")
+    rows.limit(5).write.mode("append").parquet(table.path)
+    finish(capture_to_table(table, target, ck))
+    # A file copied in later that keeps a modification time a month old.
+    before = set(glob.glob(os.path.join(table.path, "*.parquet")))
+    rows.write.mode("append").parquet(table.path)
     month_ago = time.time() - 30 * 86400
-    for f in glob.glob(os.path.join(table.path, "*.parquet")):
+    for f in set(glob.glob(os.path.join(table.path, "*.parquet"))) - before:
         os.utime(f, (month_ago, month_ago))
-    rows.limit(5).write.mode("append").parquet(table.path)
-    target = run.path("captured")
-    query = (
-        table.read_stream(max_files_per_trigger=1)
-        .writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", run.checkpoint("c"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    finish(query)
+    finish(capture_to_table(table, target, ck))
     assert spark.read.parquet(target).count() == rows.count() + 5
