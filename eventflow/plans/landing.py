@@ -11,6 +11,7 @@ from eventflow.functions.text import decode_utf8
 from eventflow.operators.messages import records_to_warehouse
 from eventflow.plans.inputs import Run, finish, table_path, topic_of
 from eventflow.schemas import WAREHOUSE_SCHEMA
+from eventflow.sources.operational import FILE_STREAM_MAX_AGE
 from eventflow.sources.topics import read_topic, read_topic_time_range
 from eventflow.sources.warehouse import append_rows, ensure_warehouse, read_table
 from eventflow.streaming.pipeline import run_batch, run_pipeline
@@ -93,6 +94,7 @@ def _notice_stream(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", "notices.parquet")
+        .option("maxFileAge", FILE_STREAM_MAX_AGE)
         .parquet(folder.rstrip("/"))
     )
 
