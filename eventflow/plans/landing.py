@@ -39,23 +39,42 @@ def batch_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def micro_batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows each micro-batch of the topic-to-warehouse stream appends, by batch id."""
+    """Per micro-batch of the topic-to-warehouse stream: rows appended, records the source
+    read (a stored topic dump is read whole, other topics included, before the subscription
+    filter) and the batch's duration, from the query's progress (kept for its most recent
+    batches)."""
     run = Run.start(spark, "micro_batches")
-    counts: list[tuple[int, int]] = []
-    finish(
-        run_pipeline(
-            spark,
-            topic_of(folder),
-            run.table(),
-            run.checkpoint("landing"),
-            location=run.warehouse_location,
-            on_batch=lambda batch_id, rows: counts.append((batch_id, rows)),
-        )
+    counts: dict[int, int] = {}
+    query = run_pipeline(
+        spark,
+        topic_of(folder),
+        run.table(),
+        run.checkpoint("landing"),
+        location=run.warehouse_location,
+        on_batch=lambda batch_id, rows: counts.__setitem__(batch_id, rows),
     )
+    finish(query)
+    progress = {p["batchId"]: p for p in query.recentProgress}
+    rows = []
+    for batch_id in sorted(counts):
+        p = progress.get(batch_id)
+        rows.append(
+            (
+                batch_id,
+                counts[batch_id],
+                None if p is None else int(p["numInputRows"]),
+                None if p is None else int(p["durationMs"].get("triggerExecution", 0)),
+            )
+        )
     schema = T.StructType(
-        [T.StructField("batch_id", T.LongType()), T.StructField("rows_appended", T.LongType())]
+        [
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("rows_appended", T.LongType()),
+            T.StructField("records_read", T.LongType()),
+            T.StructField("duration_ms", T.LongType()),
+        ]
     )
-    return spark.createDataFrame(sorted(counts), schema)
+    return spark.createDataFrame(rows, schema)
 
 
 def backfill_time_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,3 +182,9 @@ def test_hop_counts_match_rules(spark, odd):
         expected[(d, "warehouse")] += 1
     got = {(r["event_date"], r["hop"]): r["rows"] for r in inspect.hop_counts_by_day(spark, odd).collect()}
     assert got == dict(expected)
+
+
+def test_micro_batch_counts_add_up(spark, sf001):
+    got = landing.micro_batch_row_counts(spark, sf001).collect()
+    assert got and all(r["rows_appended"] <= r["records_read"] for r in got)
+    assert sum(r["rows_appended"] for r in got) == len(_records(sf001))
