@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.schemas import EVENT_TOPIC
+from eventflow.schemas import (
+    CSV_LINES_SCHEMA,
+    EVENT_TOPIC,
+    NOTICES_SCHEMA,
+    SOURCE_SCHEMA,
+    TOPIC_SCHEMA,
+    WAREHOUSE_SCHEMA,
+)
 from eventflow.sources.operational import OperationalTable
 from eventflow.sources.topics import TopicEndpoint, parquet_topic
 from eventflow.streaming.sink import run_to_completion
@@ -20,8 +27,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the pipeline's tables. Reading with them fixes the types (zone-less
+# event times stay zone-less whatever the session's Parquet settings) and skips inference.
+SCHEMAS = {
+    "source_rows": SOURCE_SCHEMA,
+    "csv_lines": CSV_LINES_SCHEMA,
+    "notices": NOTICES_SCHEMA,
+    "topic_records": TOPIC_SCHEMA,
+    "landed_rows": WAREHOUSE_SCHEMA,
+}
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def topic_of(folder: str, topic: str = EVENT_TOPIC) -> TopicEndpoint:

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from eventflow.functions.text import decode_utf8
 from eventflow.operators.messages import records_to_warehouse
-from eventflow.plans.inputs import Run, finish, table_path, topic_of
-from eventflow.schemas import WAREHOUSE_SCHEMA
+from eventflow.plans.inputs import Run, finish, topic_of
+from eventflow.schemas import NOTICES_SCHEMA, WAREHOUSE_SCHEMA
 from eventflow.sources.operational import FILE_STREAM_MAX_AGE
 from eventflow.sources.topics import read_topic, read_topic_time_range
 from eventflow.sources.warehouse import append_rows, ensure_warehouse, read_table
@@ -109,9 +109,8 @@ def notices_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def _notice_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Received notices as a stream (each notice is new once per checkpoint)."""
-    schema = spark.read.parquet(table_path(folder, "notices")).schema
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(NOTICES_SCHEMA)
         .option("pathGlobFilter", "notices.parquet")
         .option("maxFileAge", FILE_STREAM_MAX_AGE)
         .parquet(folder.rstrip("/"))
