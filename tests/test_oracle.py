@@ -50,3 +50,14 @@ def test_shop_events_do_not_depend_on_partitioning(spark, sf001):
     one = sorted(map(tuple, shop_events_from_log(log.coalesce(1)).collect()))
     many = sorted(map(tuple, shop_events_from_log(log.repartition(13)).collect()))
     assert one == many
+
+
+def test_time_reports_ignore_parquet_timestamp_inference(spark, odd):
+    key = "spark.sql.parquet.inferTimestampNTZ.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        assert_same_rows(inspect.format_event_times(spark, odd), inspect.FORMAT_EVENT_TIMES_SQL, odd)
+        assert_same_rows(inspect.conform_source_rows(spark, odd), inspect.CONFORM_SOURCE_ROWS_SQL, odd)
+    finally:
+        spark.conf.set(key, before)
