@@ -154,3 +154,23 @@ def test_staged_files_on_disk(spark):
     assert set(got) == {"x", "y", "z"}
     assert got["x"]["item_quantity"] == 1 and got["y"]["item_quantity"] is None
     assert got["z"]["name"] == "two\nlines"
+
+
+def test_whole_file_records_edge_cases(spark):
+    from eventflow.sources.staged_csv import read_staged_files
+
+    run = Run.start(spark, "file_edges")
+    folder = run.path("staged")
+    os.makedirs(folder)
+    # Made-up staged files: no final newline, header only, empty, and a quoted CRLF in a field.
+    files = {
+        "no_final_newline.csv": "event_id,name\na,x\nb,y",
+        "header_only.csv": "event_id,name\n",
+        "empty.csv": "",
+        "quoted_crlf.csv": 'event_id,name\r\nc,"line one\r\nline two"\r\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = {r["event_id"]: r["name"] for r in read_staged_files(spark, folder).collect()}
+    assert got == {"a": "x", "b": "y", "c": "line one\r\nline two"}
