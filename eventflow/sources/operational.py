@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SEQ_COLUMN, SOURCE_SCHEMA
+from eventflow.workspace import path_exists
 
 
 # File streams over insert-only data keep every file in view, whatever its age.
@@ -62,7 +63,7 @@ class OperationalTable:
 
     def _identity_hint(self) -> int | None:
         """The largest identity recorded by the last append through this class, if any."""
-        if self.glob:
+        if self.glob or path_exists(self.spark, self._identity_path) is False:
             return None
         try:
             row = self.spark.read.parquet(self._identity_path).first()

@@ -25,6 +25,7 @@ from eventflow.sources.warehouse import (
     set_table_property,
     table_properties,
 )
+from eventflow.workspace import path_exists
 
 SINK_PREFIX = "eventflow.sink."
 
@@ -39,8 +40,11 @@ def _sink_key(checkpoint: str) -> str:
 
 def checkpoint_has_commits(spark: SparkSession, checkpoint: str) -> bool:
     """True when the checkpoint records at least one committed micro-batch."""
+    commits = f"{checkpoint.rstrip('/')}/commits"
+    if path_exists(spark, commits) is False:
+        return False
     try:
-        return spark.read.format("text").load(f"{checkpoint.rstrip('/')}/commits").limit(1).count() > 0
+        return spark.read.format("text").load(commits).limit(1).count() > 0
     except AnalysisException:
         return False
 

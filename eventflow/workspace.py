@@ -32,3 +32,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def new_namespace(label: str) -> str:
     """A fresh catalog namespace name for one run of a job."""
     return f"{re.sub(r'[^a-z0-9_]', '_', label.lower())}_{uuid.uuid4().hex[:10]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it; None when the
+    session gives no access to it (for example a Spark Connect client)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(conf).exists(p))
+    except (AttributeError, RuntimeError, NotImplementedError):
+        return None
