@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ EXPORT_HEADER = ",".join(EXPORT_COLUMNS)
 DEFAULT_RECORDS_PER_FILE = 100_000
 
 
-def _typed(name: str, text) -> F.Column:
+def _typed(name: str, text: Column) -> Column:
     dtype = SOURCE_SCHEMA[name].dataType
     if isinstance(dtype, T.IntegerType | T.LongType):
         return F.when(text.rlike(_INTEGER), text.try_cast(dtype)).alias(name)
@@ -99,7 +99,7 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
     )
 
 
-def _position(name: str) -> F.Column:
+def _position(name: str) -> Column:
     """1-based position of ``name`` in the header, null when the header lacks it."""
     pos = F.array_position("_header", F.lit(name)).cast("int")
     return F.when(pos > 0, pos)
