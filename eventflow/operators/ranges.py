@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.joins import join_small_side
 
 
-def _instant(t: datetime | str) -> F.Column:
+def _instant(t: datetime | str) -> Column:
     if isinstance(t, datetime):
         t = t.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         return F.lit(t + " UTC").cast("timestamp")

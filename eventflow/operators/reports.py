@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.rules import breaks_quantity_rule
@@ -58,7 +58,7 @@ def partition_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def all_fields_null(columns: Sequence[str] = EVENT_COLUMNS) -> F.Column:
+def all_fields_null(columns: Sequence[str] = EVENT_COLUMNS) -> Column:
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNull()
