@@ -53,8 +53,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
+    parser.add_argument(
+        "--checkpoint-dir",
+        help="shared folder for checkpoints and run folders, used only when the session sets none",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"eventflow-{args.job}").getOrCreate()
+    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = JOBS[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
