@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.workspace import checkpoint_dir
+
 # Largest small side, in bytes of payload, that is shipped to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -43,12 +45,3 @@ def _materialised(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
-
-
-def checkpoint_dir(spark) -> str | None:
-    """The session's reliable checkpoint folder, or None (also for sessions without a
-    SparkContext, such as Spark Connect clients)."""
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except (AttributeError, RuntimeError, NotImplementedError):
-        return None

@@ -11,7 +11,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from eventflow.operators.joins import checkpoint_dir
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's reliable checkpoint folder, or None (also for sessions without a
+    SparkContext, such as Spark Connect clients)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except (AttributeError, RuntimeError, NotImplementedError):
+        return None
 
 
 def shared_root(spark: SparkSession) -> str:
