@@ -9,3 +9,11 @@ def test_cli_writes_a_job_result(spark, sf0001):
     out = Run.start(spark, "cli").path("out")
     main(["quantity_rule_violations", sf0001, "--output", out])
     assert spark.read.parquet(out).columns == ["insert_seq", "event_name", "item_quantity"]
+
+
+def test_cli_keeps_the_sessions_checkpoint_folder(spark, sf0001):
+    before = spark.conf.get("spark.checkpoint.dir")
+    out = Run.start(spark, "cli").path("out2")
+    main(["table_shapes", sf0001, "--output", out, "--checkpoint-dir", "/nonexistent/elsewhere"])
+    assert spark.conf.get("spark.checkpoint.dir") == before
+    assert spark.read.parquet(out).count() == 5
