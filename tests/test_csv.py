@@ -174,3 +174,17 @@ def test_whole_file_records_edge_cases(spark):
             f.write(text)
     got = {r["event_id"]: r["name"] for r in read_staged_files(spark, folder).collect()}
     assert got == {"a": "x", "b": "y", "c": "line one\r\nline two"}
+
+
+def test_identity_follows_file_and_line_order(spark, odd):
+    run = Run.start(spark, "load_order")
+    table = OperationalTable(spark, run.path("op"))
+    # Shuffled input: the order must come from the load, not from how the lines arrive.
+    lines = spark.read.parquet(os.path.join(odd, "csv_lines.parquet")).repartition(7)
+    loading.load_staged_files(lines, table)
+    staged = sorted(
+        (tuple(r) for r in parse_staged_lines(lines).collect()), key=lambda r: (r[0], r[1])
+    )
+    expected = [r[2:] for r in staged]
+    got = [tuple(r)[1:] for r in sorted(table.read().collect(), key=lambda r: r["insert_seq"])]
+    assert got == expected
