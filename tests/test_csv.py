@@ -188,3 +188,17 @@ def test_identity_follows_file_and_line_order(spark, odd):
     expected = [r[2:] for r in staged]
     got = [tuple(r)[1:] for r in sorted(table.read().collect(), key=lambda r: r["insert_seq"])]
     assert got == expected
+
+
+def test_staged_parse_without_broadcast(spark, odd, monkeypatch):
+    import functools
+
+    import eventflow.sources.staged_csv as staged
+    from eventflow.operators.joins import join_small_side
+
+    lines = spark.read.parquet(os.path.join(odd, "csv_lines.parquet"))
+    broadcast_rows = sorted(tuple(r) for r in parse_staged_lines(lines).collect())
+    monkeypatch.setattr(staged, "join_small_side", functools.partial(join_small_side, max_broadcast_bytes=0))
+    shuffled = parse_staged_lines(lines)
+    assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast_rows
