@@ -10,7 +10,6 @@ its place in the original text.
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ KINDS = ["email", "ip", "card", "phone"]
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"[0-9][0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -36,7 +35,7 @@ _LOOK_ALIKE = dict(
 )
 _PLAIN = (
     _LOOK_ALIKE
-    | {chr(c): str(unicodedata.decimal(chr(c))) for c in range(128, sys.maxunicode + 1) if chr(c).isdecimal()}
+    | {chr(c): str(unicodedata.decimal(chr(c))) for c in range(128, 0x10000) if chr(c).isdecimal()}
     | {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}  # full-width forms
     | dict.fromkeys("​‌‍⁠﻿­", "")  # invisible
 )
@@ -53,12 +52,13 @@ _DISGUISE = re.compile(
     rf"|(?P<digit>\b(?:{_DIGIT})\b)",
     re.IGNORECASE,
 )
-# A text without any of these holds no disguise that could matter.
+# A text without any of these holds no disguise that could matter. They run over lower-cased
+# text, and begin with few characters, to pass quickly over the rest.
+_FOREIGN_HINT = re.compile(f"[{_SIGNS}]")
 _HINTS = [
-    re.compile(f"[{_SIGNS}]"),
-    re.compile(r"[\[({<]\s{0,3}(?:at|dot|\.)\s{0,3}[\])}>]", re.IGNORECASE),
-    re.compile(r"\sdot\s", re.IGNORECASE),
-    re.compile(rf"(?:{_DIGIT})[\s.-]+(?:{_DIGIT})\b", re.IGNORECASE),
+    re.compile(r"[\[({<]\s{0,3}(?:at|dot|\.)\s{0,3}[\])}>]"),
+    re.compile(r"\sdot\s"),
+    re.compile(rf"[\s.-](?:{_DIGIT})[\s.-]+(?:[0-9]|(?:{_DIGIT})\b)"),
 ]
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -127,7 +127,8 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that only the plain form of ``text`` shows, at their source positions."""
-    if (text.isascii() or not _HINTS[0].search(text)) and not any(hint.search(text) for hint in _HINTS[1:]):
+    lower = text.lower()
+    if (text.isascii() or not _FOREIGN_HINT.search(text)) and not any(hint.search(lower) for hint in _HINTS):
         return []
     plain, at, start, end = undisguised(text)
     found = []
