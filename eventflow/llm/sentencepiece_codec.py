@@ -18,6 +18,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.llm.words import pieces
 
-MAX_KNOWN_WORDS = 1 << 19  # kept in a task's memory; the table starts afresh beyond
+MAX_KNOWN_WORDS = 1 << 19  # kept in a worker's memory; the table starts afresh beyond
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0  # below the least probable piece
 _COMMIT_STEPS = 64
@@ -133,13 +134,19 @@ class Codec(dict):
         return text[1:] if text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def codec_of(model: str) -> Codec:
+    """The codec of this worker process; its tasks share the words it knows."""
+    return Codec(model)
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, its ``ids``, their number ``n_tokens``, and ``restored``: whether decoding
     them gives back the text exactly. Null and empty texts have no ids and are restored as
     empty ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = codec_of(model)
         for batch in pieces(batches):
             texts = batch["text"].to_pylist()
             ids = [codec.encode(text) for text in texts]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.storage import open_file, saved, write_file
-from eventflow.llm.word_encoder import WordEncoder
+from eventflow.llm.word_encoder import encoder
 from eventflow.llm.words import pieces
 from eventflow.workspace import new_run_dir
 
@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     one another in the order of their texts."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        words = encoder(tokenizer)
         number = TaskContext.get().partitionId()
         starts, doc_ids, lengths, n_ids = [len(MAGIC)], [], [], 0
 
@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             yield MAGIC
             rest = np.zeros(0, np.uint32)
             for batch in pieces(batches):
-                ids, n = encoder.encode(batch["text"], end_id)
+                ids, n = words.encode(batch["text"], end_id)
                 doc_ids.append(np.asarray(batch["doc_id"].fill_null(_NULL_ID), np.int64))
                 lengths.append(n)
                 n_ids += len(ids)
