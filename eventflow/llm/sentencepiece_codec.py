@@ -4,8 +4,8 @@ The search runs over a text once and keeps only what can still matter: the best
 position within reach of the longest piece. As soon as all these paths share a position, the
 ids before it are final and leave the window, so memory doesn't grow with the text.
 
-Pieces of a vocabulary never cross from one word into the next, so every word's ids are final
-at its end. Words repeat, and a word met before is not searched again.
+Pieces of a vocabulary never cross from one word into the next, nor often into the marks around
+it, so every word's ids are final at its end. A word met before is not searched again.
 
 A model that lists log probabilities (unigram) is used as it stands. One that lists its pieces
 in order of merging (BPE) has no probabilities; they are estimated from the order by Zipf's
@@ -28,8 +28,9 @@ from eventflow.llm.words import pieces
 
 MAX_KNOWN_WORDS = 1 << 19  # kept in a worker's memory; the table starts afresh beyond
 SPACE = "▁"
+_LETTER, _OTHER = r"[^\W\d_⁰-₉¹²³]", rf"(?!{SPACE})[\W\d_⁰-₉¹²³]"
 _UNKNOWN_PENALTY = 10.0  # below the least probable piece
-_COMMIT_STEPS = 64
+_WINDOW = 64  # positions between two attempts to make ids final
 
 
 class Vocabulary:
@@ -47,10 +48,18 @@ class Vocabulary:
         if all(s == int(s) for s in scores.values()):
             scores = {i: -math.log(2 - s) for i, s in scores.items()}
         self.pieces = {self.texts[i]: (s, i) for i, s in scores.items()}
+        self.longest = max(map(len, self.pieces), default=1)
         # Also the beginnings of pieces, so that a search stops where no piece goes on.
-        self.prefixes = {text[:n]: None for text in self.pieces for n in range(1, len(text))} | self.pieces
+        self.prefixes = {text[:n]: (-math.inf, -1) for text in self.pieces for n in range(1, len(text))} | self.pieces
         self.unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self.by_word = not any(SPACE in text.lstrip(SPACE) for text in self.pieces)
+        inner = [text.lstrip(SPACE) for text in self.pieces]
+        mixed = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}")
+        # What no piece crosses: the start of a word, and often also the marks around it.
+        self.parts = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        if any(SPACE in text for text in inner):
+            self.parts = r"(?s:.+)"
+        elif not any(map(mixed.search, inner)):
+            self.parts = rf"{SPACE}*(?:{_LETTER}+|(?:{_OTHER})+)|{SPACE}+"
         self.written = [text.replace(SPACE, " ").encode() for text in self.texts]
         for i in range(size):
             if special[i]:
@@ -68,43 +77,44 @@ class Vocabulary:
 def search(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
     """The most probable pieces of a normalised text, in runs, each as soon as it is final.
     Of equally probable paths the one with the longer last piece is taken."""
-    prefixes, unseen = vocabulary.prefixes, (-math.inf, -1, None)
-    # For positions still needed: (log probability, where the last piece starts, its id).
-    best: dict[int, tuple[float, int, int | None]] = {0: (0.0, -1, None)}
-    final = reach = 0
-    for at in range(len(text)):
-        score = best[at][0]
-        for end in range(at + 1, len(text) + 1):
-            piece = prefixes.get(text[at:end], unseen)
-            if piece is unseen:
-                break
-            if piece is not None:
-                total = score + piece[0]
-                if total > best.get(end, unseen)[0]:
-                    best[end] = (total, at, piece[1])
-                    if end > reach:
-                        reach = end
-        if text[at] not in vocabulary.pieces:
-            if score + vocabulary.unknown > best.get(at + 1, unseen)[0]:
-                best[at + 1] = (score + vocabulary.unknown, at, None)
-            reach = max(reach, at + 1)
-        if reach == at + 1 or (at + 1 - final) % _COMMIT_STEPS == 0:
-            shared = {p for p in range(at + 1, reach + 1) if p in best}  # where all paths now end
-            while len(shared) > 1:
-                last = max(shared)
-                shared.remove(last)
-                shared.add(best[last][1])
-            (cut,) = shared
-            if cut > final:
-                ids, p = [], cut
-                while p > final:
-                    _, start, piece = best[p]
-                    ids.append([piece] if piece is not None else vocabulary.spell(text[start:p]))
-                    p = start
-                yield [i for run in reversed(ids) for i in run]
-                for p in range(final, cut):
-                    best.pop(p, None)
-                final = cut
+    go_on, single, unknown = vocabulary.prefixes.get, vocabulary.pieces, vocabulary.unknown
+    size, unreached = len(text), -math.inf
+    # For each position from ``final`` on: the best path's log probability, and where its last
+    # piece starts and which it is.
+    score, start, piece, final = [0.0], [0], [-1], 0
+    for begin in range(0, size, _WINDOW):
+        stop = min(begin + _WINDOW, size)
+        more = min(stop + vocabulary.longest, size) + 1 - final - len(score)
+        score += [unreached] * more
+        start += [0] * more
+        piece += [-1] * more
+        for at in range(begin, stop):
+            so_far = score[at - final]
+            for end in range(at + 1, size + 1):
+                found = go_on(text[at:end])
+                if found is None:
+                    break
+                total = so_far + found[0]
+                if total > score[end - final]:
+                    score[end - final], start[end - final], piece[end - final] = total, at, found[1]
+            if text[at] not in single and so_far + unknown > score[at + 1 - final]:
+                score[at + 1 - final], start[at + 1 - final], piece[at + 1 - final] = so_far + unknown, at, -1
+        # Follow all surviving paths back until they share a position.
+        alive = {p for p in range(stop, final + len(score)) if score[p - final] > unreached}
+        while len(alive) > 1:
+            last = max(alive)
+            alive.remove(last)
+            alive.add(start[last - final])
+        (shared,) = alive
+        ids, at = [], shared
+        while at > final:
+            known, at_ = piece[at - final], start[at - final]
+            ids += [known] if known >= 0 else reversed(vocabulary.spell(text[at_:at]))
+            at = at_
+        if ids:
+            yield ids[::-1]
+        del score[: shared - final], start[: shared - final], piece[: shared - final]
+        final = shared
 
 
 class Codec(dict):
@@ -113,7 +123,7 @@ class Codec(dict):
     def __init__(self, model: str | None = None, proto: bytes | None = None):
         super().__init__()
         self.vocabulary = Vocabulary(model, proto)
-        self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.vocabulary.by_word else r"(?s:.+)")
+        self.word = re.compile(self.vocabulary.parts)
 
     def __missing__(self, word: str) -> bytes:
         ids = np.fromiter((i for run in search(word, self.vocabulary) for i in run), np.int32).tobytes()
