@@ -27,6 +27,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_files(folder: str, name: str) -> str:
+    """A pattern that matches just the table's own path. Unlike the plain path it can be
+    streamed whether the table is a single file or a folder of part files."""
+    return f"{table_path(folder, name)[:-1]}[t]"
+
+
+# Files a stream over a stored table takes into one micro-batch.
+FILES_PER_TRIGGER = 256
+
+
 # Declared schemas of the pipeline's tables. Reading with them fixes the types (zone-less
 # event times stay zone-less whatever the session's Parquet settings) and skips inference.
 SCHEMAS = {
@@ -47,12 +57,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def topic_of(folder: str, topic: str = EVENT_TOPIC) -> TopicEndpoint:
     """The folder's topic dump as a topic endpoint (batch or stream)."""
-    return parquet_topic(folder.rstrip("/"), topic=topic, glob="topic_records.parquet")
+    return parquet_topic(table_files(folder, "topic_records"), topic=topic)
 
 
 def source_table_of(spark: SparkSession, folder: str) -> OperationalTable:
     """The folder's operational table, read in place (never written)."""
-    return OperationalTable(spark, folder.rstrip("/"), glob="source_rows.parquet")
+    return OperationalTable(spark, table_files(folder, "source_rows"))
 
 
 @dataclass

@@ -3,7 +3,7 @@ diagnostics. None of them writes anything."""
 
 from __future__ import annotations
 
-from pathlib import Path
+from pkgutil import get_data
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from eventflow.operators.messages import (
     conform_to_warehouse,
     decode_records,
     parse_values,
+    records_to_warehouse,
     select_topic,
 )
 from eventflow.operators.reports import (
@@ -30,7 +31,7 @@ from eventflow.operators.reports import (
     table_shapes,
 )
 from eventflow.plans.inputs import TABLES, load, source_table_of
-from eventflow.schemas import EVENT_CHANNEL, EVENT_COLUMNS, SEQ_COLUMN
+from eventflow.schemas import EVENT_CHANNEL, EVENT_COLUMNS, SEQ_COLUMN, WAREHOUSE_SCHEMA
 from eventflow.sources.staged_csv import parse_staged_lines
 
 # The zone whose wall-clock times the operational rows hold, for conform_source_rows.
@@ -140,6 +141,30 @@ def event_time_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_event_times(parse_values(records, keep=["partition", "offset"]), keep=["partition", "offset"])
 
 
+def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events on the topic that the warehouse lacks in exactly this form: how often
+    they were sent, whether another form of the same event landed (``changed``), and whether
+    the warehouse covers their time, so that they are lost rather than not yet due."""
+    landed = load(spark, folder, "landed_rows")
+    sent = records_to_warehouse(load(spark, folder, "topic_records"))
+    both = sent.withColumn("sent", F.lit(1)).unionByName(landed.withColumn("sent", F.lit(0)))
+    missing = (
+        both.groupBy(*WAREHOUSE_SCHEMA.names)
+        .agg(F.sum("sent").alias("messages"), F.count_if(F.col("sent") == 0).alias("landed"))
+        .where("landed = 0")
+        .drop("landed")
+    )
+    first, last = landed.agg(F.unix_micros(F.min("event_time")), F.unix_micros(F.max("event_time"))).first()
+    known = landed.select(F.col("event_id").alias("landed_id")).where("landed_id is not null").distinct()
+    covered = F.unix_micros("event_time").between(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))
+    return missing.join(known, F.col("event_id") == F.col("landed_id"), "left").select(
+        *WAREHOUSE_SCHEMA.names,
+        "messages",
+        F.col("landed_id").isNotNull().alias("changed"),
+        F.coalesce(covered, F.lit(False)).alias("in_landed_range"),
+    )
+
+
 def capture_inserts_since(spark: SparkSession, folder: str, low: int | None = CAPTURE_LOW) -> DataFrame:
     """Operational rows inserted after cursor ``low``, each carrying the new cursor ``high``."""
     rows, high = source_table_of(spark, folder).capture_since(low)
@@ -157,7 +182,7 @@ def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The staged-file rules restated in DuckDB SQL (regular expressions and list functions).
-READ_STAGED_CSV_SQL = Path(__file__).with_name("staged_csv.sql").read_text()
+READ_STAGED_CSV_SQL = get_data("eventflow.plans", "staged_csv.sql").decode()
 
 
 def load_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:

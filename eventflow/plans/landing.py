@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from eventflow.functions.text import decode_utf8
 from eventflow.operators.messages import records_to_warehouse
-from eventflow.plans.inputs import Run, finish, topic_of
-from eventflow.schemas import NOTICES_SCHEMA, WAREHOUSE_SCHEMA
+from eventflow.plans.inputs import FILES_PER_TRIGGER, Run, finish, table_files, topic_of
+from eventflow.schemas import NOTICES_SCHEMA, TOPIC_SCHEMA, WAREHOUSE_SCHEMA
 from eventflow.sources.operational import FILE_STREAM_MAX_AGE
 from eventflow.sources.topics import read_topic, read_topic_time_range
 from eventflow.sources.warehouse import append_rows, ensure_warehouse, read_table
@@ -26,7 +26,7 @@ def stream_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the event topic from its earliest offset into a new warehouse table."""
     run = Run.start(spark, "stream_topic")
     table = run.table()
-    finish(run_pipeline(spark, topic_of(folder), table, run.checkpoint("landing"), location=run.warehouse_location))
+    finish(run_pipeline(spark, topic_of(folder), table, run.checkpoint("landing"), max_per_trigger=FILES_PER_TRIGGER, location=run.warehouse_location))
     return read_table(spark, table)
 
 
@@ -39,53 +39,34 @@ def batch_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def micro_batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch of the topic-to-warehouse stream: rows appended, records the source
-    read (a stored topic dump is read whole, other topics included, before the subscription
-    filter) and the batch's duration, from the query's progress (kept for its most recent
-    batches)."""
+    """Rows that each micro-batch of the topic-to-warehouse stream appended."""
     run = Run.start(spark, "micro_batches")
-    counts: dict[int, int] = {}
-    query = run_pipeline(
-        spark,
-        topic_of(folder),
-        run.table(),
-        run.checkpoint("landing"),
-        location=run.warehouse_location,
-        on_batch=lambda batch_id, rows: counts.__setitem__(batch_id, rows),
-    )
-    finish(query)
-    progress = {p["batchId"]: p for p in query.recentProgress}
-    rows = []
-    for batch_id in sorted(counts):
-        p = progress.get(batch_id)
-        rows.append(
-            (
-                batch_id,
-                counts[batch_id],
-                None if p is None else int(p["numInputRows"]),
-                None if p is None else int(p["durationMs"].get("triggerExecution", 0)),
-            )
+    counts: list[tuple[int, int]] = []
+    finish(
+        run_pipeline(
+            spark,
+            topic_of(folder),
+            run.table(),
+            run.checkpoint("landing"),
+            max_per_trigger=FILES_PER_TRIGGER,
+            location=run.warehouse_location,
+            on_batch=lambda batch_id, rows: counts.append((batch_id, rows)),
         )
-    schema = T.StructType(
-        [
-            T.StructField("batch_id", T.LongType()),
-            T.StructField("rows_appended", T.LongType()),
-            T.StructField("records_read", T.LongType()),
-            T.StructField("duration_ms", T.LongType()),
-        ]
     )
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(sorted(counts), "batch_id long, rows_appended long")
 
 
 def backfill_time_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-land one week of the event topic, chosen per partition by record timestamp."""
+    """Re-land one week of the event topic, chosen per partition by record timestamp; the rows
+    as they landed, with the partition and offset each came from."""
     run = Run.start(spark, "backfill")
     table = run.table()
     in_range = read_topic_time_range(spark, topic_of(folder), BACKFILL_START, BACKFILL_END)
     rows = records_to_warehouse(in_range, topic=None, keep=["partition", "offset"])
-    ensure_warehouse(spark, table, WAREHOUSE_SCHEMA, run.warehouse_location)
+    placed = T.StructType([TOPIC_SCHEMA["partition"], TOPIC_SCHEMA["offset"], *WAREHOUSE_SCHEMA])
+    ensure_warehouse(spark, table, placed, run.warehouse_location)
     append_rows(rows, table)
-    return rows
+    return read_table(spark, table)
 
 
 def relay_notices_to_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +84,7 @@ def notices_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     run = Run.start(spark, "notices_landing")
     topic, table = run.topic(), run.table()
     finish(relay_notices(_notice_stream(spark, folder), topic, run.checkpoint("relay")))
-    finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), location=run.warehouse_location))
+    finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), max_per_trigger=FILES_PER_TRIGGER, location=run.warehouse_location))
     return read_table(spark, table)
 
 
@@ -111,9 +92,9 @@ def _notice_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Received notices as a stream (each notice is new once per checkpoint)."""
     return (
         spark.readStream.schema(NOTICES_SCHEMA)
-        .option("pathGlobFilter", "notices.parquet")
         .option("maxFileAge", FILE_STREAM_MAX_AGE)
-        .parquet(folder.rstrip("/"))
+        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .parquet(table_files(folder, "notices"))
     )
 
 

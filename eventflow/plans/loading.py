@@ -13,7 +13,7 @@ from eventflow.functions.json import row_to_json_of
 from eventflow.functions.text import decode_utf8
 from eventflow.functions.times import parse_event_time
 from eventflow.functions.json import parse_message
-from eventflow.plans.inputs import Run, finish, load, source_table_of
+from eventflow.plans.inputs import FILES_PER_TRIGGER, Run, finish, load, source_table_of
 from eventflow.plans.inspect import READ_STAGED_CSV_SQL
 from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN, SOURCE_MESSAGE_SCHEMA, SOURCE_SCHEMA
 from eventflow.sources.generate import shop_events_from_log as derive_shop_events
@@ -36,8 +36,8 @@ log = logging.getLogger(__name__)
 LOAD_ORDER = ["file_name", "line_no"]
 
 
-def load_staged_files(lines: DataFrame, table: OperationalTable, reset: bool = True) -> int:
-    """Reset the operational table (unless ``reset`` is False), then append every data row of
+def load_staged_files(lines: DataFrame, table: OperationalTable, reset: bool = False) -> int:
+    """Reset the operational table if ``reset`` is set, then append every data row of
     the staged files, bound by header name. Returns and logs the number of rows loaded."""
     if reset:
         table.reset()
@@ -50,7 +50,7 @@ def load_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Reset a fresh operational table and load every staged CSV file into it."""
     run = Run.start(spark, "load_csv")
     table = OperationalTable(spark, run.path("operational"))
-    load_staged_files(load(spark, folder, "csv_lines"), table)
+    load_staged_files(load(spark, folder, "csv_lines"), table, reset=True)
     return table.read()
 
 
@@ -137,7 +137,7 @@ def relay_inserts_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     key ``key``; the topic's messages as text."""
     run = Run.start(spark, "relay_inserts")
     topic = run.topic()
-    finish(relay_inserts(source_table_of(spark, folder), topic, run.checkpoint("relay"), key=F.lit("key")))
+    finish(relay_inserts(source_table_of(spark, folder), topic, run.checkpoint("relay"), key=F.lit("key"), max_files_per_trigger=FILES_PER_TRIGGER))
     records = read_topic(spark, topic)
     return records.select(decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
 
@@ -161,8 +161,8 @@ def source_rows_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Every operational row through capture, the topic and the stream into the warehouse."""
     run = Run.start(spark, "source_landing")
     topic, table = run.topic(), run.table()
-    finish(relay_inserts(source_table_of(spark, folder), topic, run.checkpoint("relay"), key=F.lit("key")))
-    finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), location=run.warehouse_location))
+    finish(relay_inserts(source_table_of(spark, folder), topic, run.checkpoint("relay"), key=F.lit("key"), max_files_per_trigger=FILES_PER_TRIGGER))
+    finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), max_per_trigger=FILES_PER_TRIGGER, location=run.warehouse_location))
     return read_table(spark, table)
 
 
@@ -177,8 +177,8 @@ def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Staged CSV files -> operational table -> topic -> warehouse table."""
     run = Run.start(spark, "csv_landing")
     operational = OperationalTable(spark, run.path("operational"))
-    load_staged_files(load(spark, folder, "csv_lines"), operational)
+    load_staged_files(load(spark, folder, "csv_lines"), operational, reset=True)
     topic, table = run.topic(), run.table()
-    finish(relay_inserts(operational, topic, run.checkpoint("relay"), key=F.lit("key")))
-    finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), location=run.warehouse_location))
+    finish(relay_inserts(operational, topic, run.checkpoint("relay"), key=F.lit("key"), max_files_per_trigger=FILES_PER_TRIGGER))
+    finish(run_pipeline(spark, topic, table, run.checkpoint("landing"), max_per_trigger=FILES_PER_TRIGGER, location=run.warehouse_location))
     return read_table(spark, table)

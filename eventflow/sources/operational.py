@@ -33,17 +33,15 @@ def _with_seq_bounds(rows: DataFrame, low: int | None, high: int | None) -> Data
 
 
 class OperationalTable:
-    """An insert-only event table kept as a Parquet directory at ``path``; ``glob`` selects
-    the table's files when the folder holds other tables too."""
+    """An insert-only event table kept as a Parquet directory at ``path``, which may be a
+    pattern for a table that is only read."""
 
-    def __init__(self, spark: SparkSession, path: str, glob: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.glob = glob
 
     def _reader(self, reader):
-        reader = reader.schema(SOURCE_SCHEMA)
-        return reader.option("pathGlobFilter", self.glob) if self.glob else reader
+        return reader.schema(SOURCE_SCHEMA)
 
     # -- schema and lifecycle ------------------------------------------------------------
     def reset(self) -> None:
@@ -63,7 +61,7 @@ class OperationalTable:
 
     def _identity_hint(self) -> int | None:
         """The largest identity recorded by the last append through this class, if any."""
-        if self.glob or path_exists(self.spark, self._identity_path) is False:
+        if path_exists(self.spark, self._identity_path) is False:
             return None
         try:
             row = self.spark.read.parquet(self._identity_path).first()

@@ -144,15 +144,17 @@ def write_csv_dataset(
     """Write CSV lines as a dataset at ``path``, replacing earlier output; every file starts
     with ``header``.
 
-    The writer starts a new file every ``records_per_file`` rows of a task, so the header goes
+    The first file holds the header alone, so an empty table is a dataset too and no task
+    without rows leaves a file without a header. The writer starts a new file every ``records_per_file`` rows of a task, so the header goes
     in front of every row whose position in its task is a multiple of that number. Nothing is
     shuffled and no Python runs per row.
     """
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     starts_file = F.pmod(position, F.lit(records_per_file)) == 0
     text = F.when(starts_file, F.concat(F.lit(header + "\n"), F.col("line"))).otherwise(F.col("line"))
+    alone = lines.sparkSession.sql("SELECT 1").select(F.lit(header).alias("value"))  # one task of its own
     (
-        lines.select(text.alias("value"))
+        alone.union(lines.select(text.alias("value")))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", str(records_per_file))
         .text(path)

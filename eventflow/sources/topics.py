@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators.ranges import records_in_time_range
 from eventflow.sources.operational import FILE_STREAM_MAX_AGE
 from eventflow.schemas import EVENT_TOPIC, TOPIC_SCHEMA
+from eventflow.workspace import path_exists
 
 # Kafka's record columns under the names the rest of the pipeline uses.
 _KAFKA_RENAMES = {"timestampType": "timestamp_type"}
@@ -27,15 +28,13 @@ class TopicEndpoint:
     """Where a topic lives: a Spark format plus its options.
 
     For ``format="kafka"`` the options are Kafka source/sink options. For ``format="parquet"``
-    ``path`` is the directory and ``glob`` optionally selects files in it.
+    ``path`` is the directory, or a pattern for a topic that is only read.
     """
 
     topic: str = EVENT_TOPIC
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     path: str | None = None
-    glob: str | None = None
-    partitions: int = 6
 
 
 def kafka_topic(
@@ -56,9 +55,9 @@ def kafka_topic(
     return TopicEndpoint(topic=topic, format="kafka", options=opts)
 
 
-def parquet_topic(path: str, topic: str = EVENT_TOPIC, glob: str | None = None, partitions: int = 6) -> TopicEndpoint:
+def parquet_topic(path: str, topic: str = EVENT_TOPIC) -> TopicEndpoint:
     """A topic kept as a directory of Parquet topic records."""
-    return TopicEndpoint(topic=topic, format="parquet", path=path, glob=glob, partitions=partitions)
+    return TopicEndpoint(topic=topic, format="parquet", path=path)
 
 
 def kafka_read_options(endpoint: TopicEndpoint, streaming: bool, max_per_trigger: int | None = None) -> dict[str, str]:
@@ -96,19 +95,12 @@ def kafka_time_range_options(endpoint: TopicEndpoint, t0: datetime | str, t1: da
     return opts
 
 
-def _file_reader(reader, endpoint: TopicEndpoint):
-    reader = reader.schema(TOPIC_SCHEMA)
-    if endpoint.glob:
-        reader = reader.option("pathGlobFilter", endpoint.glob)
-    return reader
-
-
 def read_topic(spark: SparkSession, endpoint: TopicEndpoint, all_topics: bool = False) -> DataFrame:
     """The topic from its earliest to its latest offset, as a batch frame of topic records."""
     if endpoint.format == "kafka":
         df = spark.read.format("kafka").options(**kafka_read_options(endpoint, False)).load()
         return df.withColumnsRenamed(_KAFKA_RENAMES)
-    df = _file_reader(spark.read, endpoint).parquet(endpoint.path)
+    df = spark.read.schema(TOPIC_SCHEMA).parquet(endpoint.path)
     return df if all_topics else df.where(F.col("topic") == F.lit(endpoint.topic))
 
 
@@ -130,40 +122,31 @@ def read_topic_stream(
         )
         return df.withColumnsRenamed(_KAFKA_RENAMES)
     # A stored topic is append-only: keep old files in view (see FILE_STREAM_MAX_AGE).
-    reader = _file_reader(spark.readStream, endpoint).option("maxFileAge", FILE_STREAM_MAX_AGE)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", FILE_STREAM_MAX_AGE)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     return reader.parquet(endpoint.path).where(F.col("topic") == F.lit(endpoint.topic))
 
 
-# Offsets of one published batch occupy 2**44 values: room for the row ids of up to 2048
-# tasks (each id is the task index times 2**33 plus the row's position in the task).
-_BATCH_OFFSET_BITS = 44
-
-
-def _as_records(messages: DataFrame, endpoint: TopicEndpoint, batch_id: int) -> DataFrame:
-    """Messages as stored topic records: the partition comes from the key's hash (a null key
-    is spread round-robin by row); the offset is unique and increases with the batch (gaps
-    are allowed, as on a broker)."""
-    spread = F.coalesce(F.xxhash64("key"), F.monotonically_increasing_id())
-    base = F.lit(batch_id).cast("bigint") * F.lit(1 << _BATCH_OFFSET_BITS)
-    return messages.select(
-        "key",
-        "value",
-        F.lit(endpoint.topic).alias("topic"),
-        F.pmod(spread, F.lit(endpoint.partitions)).cast("int").alias("partition"),
-        (base + F.monotonically_increasing_id()).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestamp_type"),
-    )
+def _as_records(messages: DataFrame, endpoint: TopicEndpoint) -> DataFrame:
+    """Messages as stored topic records. Partition and offset are a broker's to assign, so
+    they are null here."""
+    given = {
+        "key": F.col("key"),
+        "value": F.col("value"),
+        "topic": F.lit(endpoint.topic),
+        "timestamp": F.current_timestamp(),
+        "timestamp_type": F.lit(0),
+    }
+    return messages.select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA))
 
 
-def publish(messages: DataFrame, endpoint: TopicEndpoint, batch_id: int = 0) -> None:
+def publish(messages: DataFrame, endpoint: TopicEndpoint) -> None:
     """Write a batch frame of ``key``/``value`` messages to the topic. Errors propagate."""
     if endpoint.format == "kafka":
         messages.select("key", "value").write.format("kafka").options(**kafka_write_options(endpoint)).save()
         return
-    _as_records(messages, endpoint, batch_id).write.mode("append").parquet(endpoint.path)
+    _as_records(messages, endpoint).write.mode("append").parquet(endpoint.path)
 
 
 def publish_stream(
@@ -182,7 +165,10 @@ def publish_stream(
     )
     if endpoint.format == "kafka":
         return writer.format("kafka").options(**kafka_write_options(endpoint)).start()
-    return writer.foreachBatch(lambda batch, batch_id: publish(batch, endpoint, batch_id)).start()
+    if path_exists(messages.sparkSession, endpoint.path) is False:
+        # A topic nobody has published to yet is empty, not absent.
+        messages.sparkSession.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(endpoint.path)
+    return writer.foreachBatch(lambda batch, _: publish(batch, endpoint)).start()
 
 
 def read_topic_time_range(

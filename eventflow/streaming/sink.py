@@ -34,6 +34,10 @@ class NewCheckpointOnStreamedTarget(RuntimeError):
     """A new checkpoint was given for a target that already holds streamed rows."""
 
 
+class CheckpointOfAnotherTarget(RuntimeError):
+    """The checkpoint has committed batches that the target knows nothing of."""
+
+
 def _sink_key(checkpoint: str) -> str:
     return SINK_PREFIX + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
@@ -49,11 +53,18 @@ def checkpoint_has_commits(spark: SparkSession, checkpoint: str) -> bool:
         return False
 
 
-def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
-    """Refuse a new checkpoint on a table that streamed rows have already reached."""
-    if checkpoint_has_commits(spark, checkpoint):
+def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str, allow_new: bool = False) -> None:
+    """Accept a checkpoint that ``table`` records, and the first one of a table without
+    streamed rows.
+
+    A checkpoint with commits the table has no record of fed another table, or this one before
+    it was dropped: its stream would skip everything it delivered there."""
+    streams = table_properties(spark, table, SINK_PREFIX)
+    if _sink_key(checkpoint) in streams:
         return
-    if table_properties(spark, table, SINK_PREFIX):
+    if checkpoint_has_commits(spark, checkpoint):
+        raise CheckpointOfAnotherTarget(f"{checkpoint} has delivered rows, but not to {table}; start with a new checkpoint")
+    if streams and not allow_new:
         raise NewCheckpointOnStreamedTarget(
             f"{table} already holds streamed rows; resume with the checkpoint that wrote them "
             f"instead of the new checkpoint {checkpoint}"
@@ -96,8 +107,7 @@ def append_stream(
     processes what is available and stops (``availableNow``). Set ``allow_new_checkpoint``
     when a second, different stream is meant to write into a table others already stream to.
     """
-    if not allow_new_checkpoint:
-        guard_checkpoint(stream.sparkSession, table, checkpoint)
+    guard_checkpoint(stream.sparkSession, table, checkpoint, allow_new_checkpoint)
     writer = (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -109,12 +119,9 @@ def append_stream(
     return writer.start()
 
 
-def run_to_completion(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.id} did not finish in {timeout_s} s")
+def run_to_completion(query: StreamingQuery) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, however long; re-raise its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query

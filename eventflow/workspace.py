@@ -14,9 +14,13 @@ from pyspark.sql import SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's reliable checkpoint folder, or None (also for sessions without a
-    SparkContext, such as Spark Connect clients)."""
+    SparkContext, such as Spark Connect clients). A folder named in ``spark.checkpoint.dir``
+    after the session began is put into use first."""
     try:
-        return spark.sparkContext.getCheckpointDir()
+        context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+        if context.getCheckpointDir() is None and named:
+            context.setCheckpointDir(named)
+        return context.getCheckpointDir()
     except (AttributeError, RuntimeError, NotImplementedError):
         return None
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import inspect, loading
-from eventflow.plans.inputs import Run
+from eventflow.plans.inputs import Run, load
 from eventflow.schemas import CSV_LINES_SCHEMA, SOURCE_SCHEMA
 from eventflow.sources.operational import OperationalTable
 from eventflow.sources.staged_csv import (
@@ -78,7 +78,7 @@ def test_load_assigns_increasing_identity_per_file(spark, odd):
     run = Run.start(spark, "load_test")
     table = OperationalTable(spark, run.path("op"))
     lines = spark.read.parquet(os.path.join(odd, "csv_lines.parquet"))
-    n = loading.load_staged_files(lines, table)
+    n = loading.load_staged_files(lines, table, reset=True)
     rows = table.read().collect()
     assert len(rows) == n
     seqs = [r["insert_seq"] for r in rows]
@@ -90,11 +90,11 @@ def test_load_assigns_increasing_identity_per_file(spark, odd):
     assert sorted(map(key, rows), key=_key) == sorted(map(key, staged), key=_key)
     assert by_seq[0]["insert_seq"] >= 1
     # Loading twice after a reset gives the same table.
-    loading.load_staged_files(lines, table)
+    loading.load_staged_files(lines, table, reset=True)
     assert sorted(map(key, table.read().collect()), key=_key) == sorted(map(key, rows), key=_key)
     # Appending without reset keeps every earlier row and numbers new ones above them.
     top = max(seqs)
-    loading.load_staged_files(lines, table, reset=False)
+    loading.load_staged_files(lines, table)
     after = table.read()
     assert after.count() == 2 * n
     assert after.where(F.col("insert_seq") > top).count() == n
@@ -181,7 +181,7 @@ def test_identity_follows_file_and_line_order(spark, odd):
     table = OperationalTable(spark, run.path("op"))
     # Shuffled input: the order must come from the load, not from how the lines arrive.
     lines = spark.read.parquet(os.path.join(odd, "csv_lines.parquet")).repartition(7)
-    loading.load_staged_files(lines, table)
+    loading.load_staged_files(lines, table, reset=True)
     staged = sorted(
         (tuple(r) for r in parse_staged_lines(lines).collect()), key=lambda r: (r[0], r[1])
     )
@@ -202,3 +202,14 @@ def test_staged_parse_without_broadcast(spark, odd, monkeypatch):
     shuffled = parse_staged_lines(lines)
     assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
     assert sorted(tuple(r) for r in shuffled.collect()) == broadcast_rows
+
+
+def test_every_exported_file_has_a_header(spark, odd):
+    run = Run.start(spark, "headers")
+    rows = load(spark, odd, "source_rows")
+    late = rows.limit(0).coalesce(1).union(rows.limit(5).coalesce(1))  # nothing in the first task
+    for name, df, n in (("none", rows.limit(0), 0), ("late", late, 5)):
+        write_csv_dataset(export_lines(df), run.path(name))
+        files = [r.value for r in spark.read.text(run.path(name), wholetext=True).collect()]
+        assert files and all(f.startswith("insert_seq,") for f in files)
+        assert parse_staged_lines(read_csv_dataset(spark, run.path(name))).count() == n

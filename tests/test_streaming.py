@@ -1,5 +1,7 @@
 """Checkpointed streams: restart, new data, lost checkpoints, capture waves."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from eventflow.sources.topics import publish, read_topic
 from eventflow.streaming.capture import capture_to_table
 from eventflow.streaming.pipeline import run_batch, run_pipeline
 from eventflow.sources.warehouse import read_table
-from eventflow.streaming.sink import NewCheckpointOnStreamedTarget
+from eventflow.streaming.sink import CheckpointOfAnotherTarget, NewCheckpointOnStreamedTarget
 
 
 def test_restart_adds_nothing_and_new_data_arrives_once(spark, sf0001):
@@ -18,15 +20,15 @@ def test_restart_adds_nothing_and_new_data_arrives_once(spark, sf0001):
     topic, table, ck = run.topic(), run.table(), run.checkpoint("landing")
     records = read_topic(spark, topic_of(sf0001)).select("key", "value")
     first, second = records.randomSplit([0.6, 0.4], seed=7)
-    publish(first, topic, batch_id=0)
+    publish(first, topic)
     finish(run_pipeline(spark, topic, table, ck, location=run.warehouse_location))
     n1 = read_table(spark, table).count()
     assert n1 == first.count()
     finish(run_pipeline(spark, topic, table, ck, location=run.warehouse_location))
     assert read_table(spark, table).count() == n1
-    publish(second, topic, batch_id=1)
+    publish(second, topic)
     # Ten repeated messages: nothing is de-duplicated.
-    publish(first.limit(10), topic, batch_id=2)
+    publish(first.limit(10), topic)
     finish(run_pipeline(spark, topic, table, ck, location=run.warehouse_location))
     assert read_table(spark, table).count() == records.count() + 10
 
@@ -44,6 +46,26 @@ def test_new_checkpoint_on_streamed_target_is_refused(spark, sf0001):
     assert read_table(spark, table).count() == 2 * n
 
 
+def test_restart_after_a_crash_before_the_checkpoint_commits(spark, sf0001):
+    run = Run.start(spark, "crash")
+    table, ck = run.table(), run.checkpoint("a")
+    finish(run_pipeline(spark, topic_of(sf0001), table, ck, location=run.warehouse_location))
+    n = read_table(spark, table).count()
+    # The table records batch 0, the checkpoint doesn't yet.
+    for name in os.listdir(f"{ck}/commits"):
+        os.rename(f"{ck}/commits/{name}", f"{ck}/{name}.before")
+    finish(run_pipeline(spark, topic_of(sf0001), table, ck, location=run.warehouse_location))
+    assert n > 0 and read_table(spark, table).count() == n
+
+
+def test_checkpoint_of_another_table_is_refused(spark, sf0001):
+    run = Run.start(spark, "other_table")
+    ck = run.checkpoint("a")
+    finish(run_pipeline(spark, topic_of(sf0001), run.table("one"), ck, location=run.warehouse_location))
+    with pytest.raises(CheckpointOfAnotherTarget):
+        run_pipeline(spark, topic_of(sf0001), run.table("two"), ck, location=run.warehouse_location)
+
+
 def test_batch_and_stream_writers_share_a_table(spark, sf0001):
     run = Run.start(spark, "mixed")
     table = run.table()
@@ -71,7 +93,7 @@ def test_capture_delivers_each_insert_once_across_runs(spark, odd):
 
 
 def test_capture_since_bounds_reach_the_scan(spark, odd):
-    table = OperationalTable(spark, odd, glob="source_rows.parquet")
+    table = OperationalTable(spark, f"{odd}/source_rows.parque[t]")
     everything, high = table.capture_since(None)
     total = everything.count()
     assert high == everything.agg(F.max("insert_seq")).first()[0]
