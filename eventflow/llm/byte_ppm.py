@@ -1,17 +1,14 @@
 """Scoring texts with a byte language model: prediction by partial matching.
 
-The model is a trie of byte contexts of up to four bytes. It predicts the next byte from the
+The model is a trie of byte contexts of up to five bytes. It predicts the next byte from the
 longest context known; what that context never saw escapes to the next shorter one, where the
-bytes already ruled out are excluded. Escape probabilities follow method C: as many chances as
-the context has distinct successors.
+bytes already ruled out are excluded. Escape probabilities follow method D: each distinct
+successor gives up half a count to the escape.
 
-Training counts every byte of every training text. The trie then keeps the most frequent
-contexts, up to a fixed number, which bounds the tables that each task holds. Because the
-trained model no longer changes, those tables state the outcome of all escapes in advance:
-scoring a byte is two look-ups.
-
-A word unigram model with add-one smoothing gives a baseline for every text. Its vocabulary is
-unbounded, so only frequent words travel to the tasks; the others are looked up by a join.
+Training counts every byte of every training text, and the trie keeps every context. It grows
+with the texts, so it is a table, one row for each context and successor. Tasks hold the scores
+of the most frequent entries; the few other bytes of a text are scored by joins with the table.
+The same goes for the word unigram model with add-one smoothing that gives a baseline.
 """
 
 from __future__ import annotations
@@ -21,20 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.storage import free_name, saved
 from eventflow.llm.words import LOWER, SPACED, Counts, find_words, pieces, text_bytes, word_hashes
 
-DEPTH = 4  # bytes of context
-MAX_CONTEXTS = 1 << 15  # in the trie; its tables take at most 64 MB
+DEPTH = 5  # bytes of context
+MAX_FREQUENT_BYTES = 1 << 20  # bytes in context sent to every task; 48 MB
 MAX_FREQUENT_WORDS = 1 << 18  # sent to every task; 4 MB
 END = 255  # ends every text; UTF-8 never uses it
 _SYMBOLS = 229  # byte values a text can hold after lower-casing, and the end
 _CODES = np.where(np.arange(256) == 0, 254, LOWER).astype(np.uint8)  # 0 marks a missing byte
 _END_WORD = 0  # the key of the end token among word hashes
-_LANE = 1024
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,159 +85,187 @@ def frequency_floor(counts: DataFrame, most: int) -> int:
     return floor or 1
 
 
-@dataclass
-class Trie:
-    """The trained model as tables: for each context and byte column, the log10 probability
-    and the context that follows. ``column`` maps a byte value; column 0 is any byte never
-    seen in training."""
-
-    column: np.ndarray
-    score: np.ndarray
-    follow: np.ndarray
-
-    @classmethod
-    def build(cls, contexts: np.ndarray, symbols: np.ndarray, n: np.ndarray) -> "Trie":
-        """From counts of ``symbols`` after ``contexts``. A context is its bytes, latest
-        lowest, under a leading 1; with each context its suffixes and prefixes are given."""
-        nodes = np.union1d(contexts, [1])
-        seen = np.unique(symbols)
-        column = np.zeros(256, np.int64)
-        column[seen] = np.arange(1, len(seen) + 1)
-        counts = np.zeros((len(nodes), len(seen) + 1))
-        counts[np.searchsorted(nodes, contexts), column[symbols]] = n
-        length = np.searchsorted(1 << (8 * np.arange(1, DEPTH + 1)), nodes, side="right")
-        prefix, last = np.searchsorted(nodes, nodes >> 8), nodes & 255
-
-        score, below = np.zeros(counts.shape, np.float32), np.zeros(counts.shape)
-        follow = np.zeros(counts.shape, np.int32)
-        for depth in range(DEPTH + 1):
-            rows = np.flatnonzero(length == depth)
-            known = counts[rows] > 0
-            if depth == 0:
-                below[rows] = ~known / max(_SYMBOLS - len(seen), 1)
-            else:
-                parent = np.searchsorted(nodes, (nodes[rows] & ((1 << (8 * (depth - 1))) - 1)) | (1 << (8 * (depth - 1))))
-                fresh = np.where(known, 0, counts[parent])
-                chances = (fresh > 0).sum(1, keepdims=True)
-                total = fresh.sum(1, keepdims=True) + chances
-                escape = np.where(total > 0, chances / np.maximum(total, 1), 1)
-                below[rows] = np.where(known, 0, np.where(fresh > 0, fresh / np.maximum(total, 1), escape * below[parent]))
-                follow[rows] = follow[parent]
-            chances = known.sum(1, keepdims=True)
-            total = np.maximum(counts[rows].sum(1, keepdims=True) + chances, 1)
-            escape = np.where(chances > 0, chances / total, 1)
-            with np.errstate(divide="ignore"):
-                score[rows] = np.log10(np.where(known, counts[rows] / total, escape * below[rows]))
-            longer = np.flatnonzero(length == depth + 1)
-            follow[prefix[longer], column[last[longer]]] = longer
-        return cls(column, score, follow)
-
-    def score_texts(self, texts: pa.Array) -> np.ndarray:
-        """log10 probability of each text and its end.
-
-        A context depends on the last few bytes only. So the stream is cut into equal lanes
-        that advance together, each starting a few bytes early to find its context."""
-        stream, starts = _stream(texts)
-        lanes = -(-len(stream) // _LANE)
-        padded = np.full(DEPTH + lanes * _LANE, END, np.uint8)
-        padded[DEPTH : DEPTH + len(stream)] = stream
-        columns = self.column[padded]
-        width = self.score.shape[1]
-        score, follow = self.score.ravel(), self.follow.ravel()
-        at, state = np.arange(lanes) * _LANE, np.zeros(lanes, np.int64)
-        scores = np.zeros((_LANE, lanes), np.float32)
-        for step in range(-DEPTH, _LANE):
-            cell = state * width + columns[at + step + DEPTH]
-            if step >= 0:
-                scores[step] = score[cell]
-            state = follow[cell].astype(np.int64)
-        flat = scores.T.ravel()[: len(stream)]
-        return np.add.reduceat(flat, starts, dtype=np.float64) if len(starts) else np.zeros(0)
+class Scores:
+    """Scores by key in two hash tables. Keys come in ascending order of weight: where several
+    want one slot, the last has it, and the others try the second table. Any that fail there
+    too are left out."""
+
+    def __init__(self, keys: np.ndarray, scores: np.ndarray):
+        self.shift = np.uint64(63 - max(int(len(keys)).bit_length(), 1))
+        self.tables = []
+        for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
+            slots = self._slots(keys, factor)
+            held, values = np.full(1 << (64 - int(self.shift)), -1, np.int64), np.zeros(1 << (64 - int(self.shift)), np.float32)
+            held[slots], values[slots] = keys, scores
+            self.tables.append((factor, held, values))
+            left = held[slots] != keys
+            keys, scores = keys[left], scores[left]
+
+    def _slots(self, keys: np.ndarray, factor: int) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(factor) >> self.shift).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each key, 0 if missing, and the positions of those missing."""
+        found, missing = np.zeros(len(keys), np.float32), np.arange(len(keys))
+        for factor, held, values in self.tables:
+            slots = self._slots(keys[missing], factor)
+            hit = held[slots] == keys[missing]
+            found[missing[hit]] = values[slots[hit]]
+            missing = missing[~hit]
+        return found, missing
+
+
+def _contexts(key: Column) -> Column:
+    """The contexts of a byte, for each length that its text has: ``size``, ``context`` (its
+    bytes, latest lowest, under a leading 1), ``shorter`` (the same without the first byte)."""
+    context = lambda k: F.shiftright(key, 8).bitwiseAND((1 << (8 * k)) - 1).bitwiseOR(F.lit(1 << (8 * k)))
+    each = []
+    for k in range(DEPTH + 1):
+        shorter = context(k - 1) if k else F.lit(None).cast("long")
+        whole = F.shiftright(key, 8 * k).bitwiseAND(255) != 0 if k else F.lit(True)
+        each.append(F.when(whole, F.struct(F.lit(k).alias("size"), context(k).alias("context"), shorter.alias("shorter"))))
+    return F.array_compact(F.array(*each))
 
 
 @dataclass
 class Model:
-    trie: Trie
-    words: DataFrame  # key, n
+    """``grams``: each byte with its longest context as ``key``, its count ``n`` and log10
+    ``score``. ``successors``: counts ``n`` of ``byte`` after every ``context``. ``contexts``:
+    for each context the count of all successors (``total``), how many differ (``kinds``), and
+    how often those follow the next shorter context (``above``). ``words``: ``key``, ``n``."""
+
+    grams: DataFrame
+    successors: DataFrame
+    contexts: DataFrame
+    words: DataFrame
     tokens: int
     vocabulary: int
 
 
 def train(texts: DataFrame) -> Model:
-    """Count all bytes and words of column ``text`` and build the model."""
+    """Count all bytes and words of column ``text``."""
     counted = texts.select("text").mapInArrow(_count, "kind string, key long, n long")
     counts = saved(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "language-model")
     words = counts.where("kind = 'word'").select("key", "n")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    grams = counts.where("kind = 'gram'")
-    orders = []
-    for k in range(DEPTH + 1):
-        context = F.shiftright("key", 8).bitwiseAND((1 << (8 * k)) - 1)
-        whole = F.lit(True) if k == 0 else context >= (1 << (8 * (k - 1)))
-        orders.append(F.when(whole, F.struct(context.bitwiseOR(1 << (8 * k)).alias("context"), F.col("key").bitwiseAND(255).alias("byte"))))
-    each = grams.select(F.explode(F.array(*orders)).alias("c"), "n").where("c is not null")
-    each = saved(each.groupBy("c").agg(F.sum("n").alias("n")).select("c.*", "n"), "language-model")
-    contexts = each.groupBy("context").agg(F.sum("n").alias("n"))
-    frequent = contexts.where(F.col("n") >= frequency_floor(contexts, MAX_CONTEXTS)).select("context")
-    kept = each.join(F.broadcast(frequent), "context").toArrow()
-    trie = Trie.build(*(kept[c].to_numpy() for c in ("context", "byte", "n")))
-    return Model(trie, words, *totals)
+    grams = counts.where("kind = 'gram'").select("key", "n")
+    same = Window.partitionBy(F.shiftright("key", 8))
+    scored = grams.withColumn("score", F.log10((F.col("n") - 0.5) / F.sum("n").over(same)))
+
+    each = grams.select(F.explode(_contexts(F.col("key"))).alias("c"), F.col("key").bitwiseAND(255).alias("byte"), "n")
+    successors = saved(each.groupBy("c.context", "c.shorter", "byte").agg(F.sum("n").alias("n")), "language-model")
+    above = successors.select(F.col("context").alias("shorter"), "byte", F.col("n").alias("n_above"))
+    contexts = successors.join(above, ["shorter", "byte"], "left").groupBy("context")
+    contexts = contexts.agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.coalesce(F.sum("n_above"), F.lit(0)).alias("above"))
+    return Model(saved(scored, "language-model"), successors.drop("shorter"), saved(contexts, "language-model"), words, *totals)
+
+
+def predict(keys: DataFrame, model: Model) -> DataFrame:
+    """``key`` and ``score`` of distinct bytes in context that training never saw together.
+
+    From the longest context to the shortest, each either knows the byte or escapes. Since a
+    shorter context has all successors of a longer one, the excluded bytes are always those of
+    the context just left, and two sums state them."""
+    tried = keys.select("key", F.explode(_contexts(F.col("key"))).alias("c"), F.col("key").bitwiseAND(255).alias("byte"))
+    tried = tried.select("key", "byte", "c.size", "c.context").join(model.contexts, "context").join(model.successors, ["context", "byte"], "left")
+    steps = F.sort_array(F.collect_list(F.struct("size", "n", "total", "kinds", "above")), asc=False)
+    known = keys.select("key").join(tried.groupBy("key").agg(steps.alias("steps")), "key", "left")
+
+    def step(done: Column, at: Column) -> Column:
+        chances = at["kinds"] - done["kinds"]
+        total = at["total"] - done["above"]
+        share = F.when(at["n"].isNotNull(), (at["n"] - 0.5) / total).when(chances > 0, chances / 2 / total).otherwise(1.0)
+        following = F.struct(
+            (done["score"] + F.log10(share)).alias("score"),
+            at["kinds"].alias("kinds"),
+            at["above"].alias("above"),
+            at["n"].isNotNull().alias("found"),
+        )
+        return F.when(done["found"], done).otherwise(following)
+
+    start = F.struct(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("kinds"), F.lit(0).cast("long").alias("above"), F.lit(False).alias("found"))
+    # A byte that no context knows is any of those never seen.
+    unseen = lambda done: F.log10(F.greatest(_SYMBOLS - done["kinds"], F.lit(1)))
+    ended = lambda done: F.when(done["found"], done["score"]).otherwise(done["score"] - unseen(done))
+    return known.select("key", F.aggregate(F.coalesce("steps", F.array().cast(known.schema["steps"].dataType)), start, step, ended).alias("score"))
+
+
+def _lists(first: np.ndarray, missing: np.ndarray, keys: np.ndarray) -> pa.Array:
+    """``keys[missing]`` as one list for each text; ``first`` has where the texts start."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(missing, first).astype(np.int32)), pa.array(keys[missing]))
+
+
+def _sums(scored: DataFrame, row: str, column: str, values: DataFrame, name: str) -> DataFrame:
+    """For each row a struct ``name``: how many keys listed in ``column`` have a value (``n``),
+    and the values' ``total``."""
+    found = scored.select(row, F.explode(column).alias("key")).join(values.select("key", "value"), "key").groupBy(row)
+    return found.agg(F.struct(F.count("*").alias("n"), F.sum("value").alias("total")).alias(name))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` without ``text``, with ``n_tokens`` (words and one end), ``n_known`` (those
     seen in training), ``base_score`` (unigram) and ``score`` (this model), both log10
-    probabilities of the whole text. A null text is empty: just an end."""
-    spark = docs.sparkSession
-    floor = frequency_floor(model.words, MAX_FREQUENT_WORDS)
-    frequent = model.words.where((F.col("n") >= floor) | (F.col("key") == _END_WORD)).orderBy("key").toArrow()
-    shared = spark.sparkContext.broadcast((model.trie, frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0)))
+    probabilities of the whole text. They replace columns of those names. A null text is
+    empty: just an end."""
+    docs = docs.drop("n_tokens", "n_known", "base_score", "score")
+    word_values = model.words.select("key", F.log10(F.col("n") + 1).alias("value"), "n")
+
+    def most_frequent(values: DataFrame, most: int) -> Scores:
+        kept = values.where(F.col("n") >= frequency_floor(values, most)).orderBy("n", "key").toArrow()
+        return Scores(kept["key"].to_numpy(), kept["value"].to_numpy())
+
+    gram_values = model.grams.select("key", F.col("score").alias("value"), "n")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (most_frequent(word_values, MAX_FREQUENT_WORDS), most_frequent(gram_values, MAX_FREQUENT_BYTES))
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, keys, logs = shared.value
+        word_scores, gram_scores = shared.value
         for batch in pieces(batches):
-            words = find_words(batch["text"], SPACED)
-            hashes = word_hashes(words).view(np.int64)
-            at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            n_known, sums = np.r_[0, np.cumsum(known)], np.r_[0.0, np.cumsum(np.where(known, logs[at], 0) if len(keys) else known)]
-            a, b = words.first[:-1], words.first[1:]
-            end = keys.searchsorted(_END_WORD)
-            ends = len(keys) > end and keys[end] == _END_WORD
-            rare = pa.ListArray.from_arrays(pa.array((words.first - n_known[words.first]).astype(np.int32)), pa.array(hashes[~known]))
+            found = find_words(batch["text"], SPACED)
+            # Each text's words, then its end.
+            first = found.first + np.arange(len(found.first))
+            tokens = np.full(first[-1], _END_WORD, np.int64)
+            tokens[np.arange(len(found.start)) + np.repeat(np.arange(batch.num_rows), found.counts)] = word_hashes(found).view(np.int64)
+            word_logs, rare_words = word_scores.find(tokens)
+            stream, starts = _stream(batch["text"])
+            keys = _grams(stream)
+            byte_logs, rare_bytes = gram_scores.find(keys)
             keep = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch[n] for n in keep),
-                    pa.array(words.counts + 1),
-                    pa.array(n_known[b] - n_known[a] + int(ends)),
-                    pa.array(sums[b] - sums[a] + (logs[end] if ends else 0.0)),
-                    pa.array(trie.score_texts(batch["text"])),
-                    rare,
+                    pa.array(np.diff(first)),
+                    pa.array(np.diff(first) - np.diff(np.searchsorted(rare_words, first))),
+                    pa.array(np.add.reduceat(word_logs, first[:-1], dtype=np.float64)),
+                    pa.array(np.add.reduceat(byte_logs, starts, dtype=np.float64)),
+                    _lists(first, rare_words, tokens),
+                    _lists(np.r_[starts, len(stream)], rare_bytes, keys),
                 ],
-                [*keep, "n_tokens", "n_known", "logs", "score", "rare"],
+                [*keep, *added],
             )
 
-    row = free_name(docs, "row_number")
+    row, logs, words, grams = (free_name(docs, c) for c in ("row_number", "logs", "rare_words", "rare_grams"))
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    added = {"n_tokens": "long", "n_known": "long", "logs": "double", "score": "double", "rare": "array<long>"}
+    added = {"n_tokens": "long", "n_known": "long", logs: "double", "score": "double", words: "array<long>", grams: "array<long>"}
     schema = numbered.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in added.items()}).schema
     scored = saved(numbered.mapInArrow(scan, schema), "scored")
-    found = (
-        scored.select(F.col(row), F.explode("rare").alias("key"))
-        .join(model.words, "key")
-        .groupBy(row)
-        .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    )
-    share = float(np.log10(model.tokens + model.vocabulary + 1))
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
+
+    asked = scored.select(F.explode(grams).alias("key")).distinct().join(gram_values, "key", "left")
+    asked = saved(asked.select("key", "value"), "rare-bytes")
+    novel = predict(asked.where("value is null"), model).withColumnRenamed("score", "value")
+    rare_bytes = saved(asked.where("value is not null").unionByName(novel), "rare-bytes")
+    share = F.lit(float(np.log10(model.tokens + model.vocabulary + 1)))
+    more_words, more_bytes = free_name(docs, "more_words"), free_name(docs, "more_bytes")
+    or_zero = lambda c: F.coalesce(c, F.lit(0))
     return (
-        scored.drop("rare")
-        .join(found, row, "left")
-        .withColumn("n_known", F.col("n_known") + F.coalesce("more", F.lit(0)))
-        .withColumn("base_score", logs - F.col("n_tokens") * share)
-        .drop(row, "logs", "more", "more_logs")
+        scored.join(_sums(scored, row, words, word_values, more_words), row, "left")
+        .join(_sums(scored, row, grams, rare_bytes, more_bytes), row, "left")
+        .withColumn("n_known", F.col("n_known") + or_zero(f"{more_words}.n"))
+        .withColumn("base_score", F.col(logs) + or_zero(f"{more_words}.total") - F.col("n_tokens") * share)
+        .withColumn("score", F.col("score") + or_zero(f"{more_bytes}.total"))
+        .drop(row, logs, words, grams, more_words, more_bytes)
     )
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from eventflow.llm import byte_ppm, quality_rules, simhash
 from eventflow.llm.components import components
@@ -117,14 +118,59 @@ def test_unigram_scores(docs):
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / share) for t in tokens))
 
 
-def test_byte_model_is_a_distribution_and_learns(spark, sf001):
+def matching_model(texts):
+    """Prediction by partial matching stated plainly: the log10 probability of a text."""
+    depth, end = byte_ppm.DEPTH, byte_ppm.END
+    after = {}
+
+    def contexts(text):
+        data = bytes([end]) + lower(text).encode() + bytes([end])
+        for i in range(1, len(data)):
+            yield [data[i - k : i] for k in range(min(i, depth) + 1)], data[i]
+
+    for text in texts:
+        for known, byte in contexts(text):
+            for context in known:
+                after.setdefault(context, Counter())[byte] += 1
+
+    def chance(known, byte):
+        share, excluded = 1.0, set()
+        for context in reversed(known):
+            left = {b: n for b, n in after.get(context, {}).items() if b not in excluded}
+            if byte in left:
+                return share * (left[byte] - 0.5) / sum(left.values())
+            if left:
+                share *= len(left) / 2 / sum(left.values())
+                excluded |= set(left)
+        return share / (byte_ppm._SYMBOLS - len(excluded))
+
+    return lambda text: sum(math.log10(chance(*c)) for c in contexts(text))
+
+
+@pytest.mark.parametrize("shared", [1 << 20, 40])
+def test_byte_scores(docs, spark, monkeypatch, shared):
+    """The same whether entries are held by the tasks or joined."""
+    monkeypatch.setattr(byte_ppm, "MAX_FREQUENT_BYTES", shared)
+    monkeypatch.setattr(byte_ppm, "MAX_FREQUENT_WORDS", shared)
+    training = docs.where("doc_id % 3 <> 0")
+    expected = matching_model([r.text for r in training.collect()])
+    scored = byte_ppm.score(docs.select("doc_id", "text", F.col("text").alias("again")), byte_ppm.train(training)).collect()
+    assert len(scored) == docs.count()
+    for r in scored:
+        assert r.score == pytest.approx(expected(r.again), rel=1e-5)
+
+
+def test_scores_without_training_texts(docs):
+    model = byte_ppm.train(docs.limit(0))
+    for r in byte_ppm.score(docs.select("doc_id", "text", F.col("text").alias("again")), model).collect():
+        size = len((r.again or "").encode()) + 1
+        assert r.n_known == 0
+        assert r.score == pytest.approx(-size * math.log10(byte_ppm._SYMBOLS))
+
+
+def test_held_out_texts_cost_less_than_three_bits_a_byte(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en'").select("doc_id", "text")
-    trie = byte_ppm.train(docs.where("doc_id % 7 <> 2")).trie
-    chances = 10.0 ** trie.score.astype(float)
-    unseen = byte_ppm._SYMBOLS - (chances.shape[1] - 1)
-    assert np.allclose(chances[:, 1:].sum(1) + unseen * chances[:, 0], 1, atol=1e-5)
-    held_out = pa.array([r.text for r in docs.where("doc_id % 7 = 2").collect()])
-    bits = -trie.score_texts(held_out).sum() * math.log2(10) / sum(len((t or "").encode()) + 1 for t in held_out.to_pylist())
-    assert bits < 3
-    # A text scores the same alone and among others.
-    assert np.allclose(trie.score_texts(held_out)[:5], [trie.score_texts(held_out.slice(i, 1))[0] for i in range(5)])
+    model = byte_ppm.train(docs.where("doc_id % 7 <> 2"))
+    held_out = docs.where("doc_id % 7 = 2").withColumn("size", F.octet_length(F.coalesce("text", F.lit(""))) + 1)
+    score, size = byte_ppm.score(held_out, model).agg(F.sum("score"), F.sum("size")).first()
+    assert -score * math.log2(10) / size < 3
