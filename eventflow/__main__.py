@@ -34,6 +34,7 @@ JOBS = {
     "batch_topic_to_warehouse": landing.batch_topic_to_warehouse,
     "micro_batch_row_counts": landing.micro_batch_row_counts,
     "backfill_time_range": landing.backfill_time_range,
+    "land_validated_events": landing.land_validated_events,
     "relay_notices_to_topic": landing.relay_notices_to_topic,
     "notices_to_warehouse": landing.notices_to_warehouse,
     "load_staged_csv": loading.load_staged_csv,

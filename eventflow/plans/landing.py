@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.functions.rules import invalid_fields
 from eventflow.functions.text import decode_utf8
-from eventflow.operators.messages import records_to_warehouse
+from eventflow.operators.messages import clean_messages, parse_values, records_to_warehouse
 from eventflow.plans.inputs import FILES_PER_TRIGGER, Run, finish, table_files, topic_of
 from eventflow.schemas import NOTICES_SCHEMA, TOPIC_SCHEMA, WAREHOUSE_SCHEMA
 from eventflow.sources.operational import FILE_STREAM_MAX_AGE
@@ -69,6 +71,32 @@ def backfill_time_range(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def land_validated_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic's valid events in the warehouse and put all other records, payload
+    unchanged, in a quarantine table; each record's partition, offset and invalid fields.
+
+    The checked records are written first. So each payload is parsed once, and both tables are
+    filled from the same records even if more arrive meanwhile."""
+    run = Run.start(spark, "validated_events")
+    events, quarantine = run.table(), run.table("quarantine")
+    place = [TOPIC_SCHEMA["partition"], TOPIC_SCHEMA["offset"]]
+    names = [f.name for f in place]
+    wrong = T.StructField("invalid_fields", T.ArrayType(T.StringType()))
+
+    records = read_topic(spark, topic_of(folder)).withColumn("payload", F.col("value"))
+    parsed = parse_values(records, keep=[*names, "payload"])
+    parsed.withColumn(wrong.name, invalid_fields()).write.parquet(run.path("checked"))
+    checked = spark.read.parquet(run.path("checked"))
+    is_valid = F.size(wrong.name) == 0
+
+    ensure_warehouse(spark, events, T.StructType([*place, *WAREHOUSE_SCHEMA]), run.warehouse_location)
+    append_rows(clean_messages(checked.where(is_valid), keep=names), events)
+    ensure_warehouse(spark, quarantine, T.StructType([*place, T.StructField("payload", T.BinaryType()), wrong]), run.warehouse_location)
+    append_rows(checked.where(~is_valid), quarantine)
+    landed = read_table(spark, events).select(*names, F.array().cast(wrong.dataType).alias(wrong.name))
+    return landed.unionByName(read_table(spark, quarantine).select(*names, wrong.name))
+
+
 def relay_notices_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Forward each event-channel notice to the topic, payload unchanged; the topic's
     messages with key and value as text."""

@@ -1,6 +1,7 @@
 """Topic records land as the rows the plain-Python statement of the rules gives."""
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import duckdb
@@ -188,3 +189,26 @@ def test_micro_batch_counts_add_up(spark, sf001):
     got = landing.micro_batch_row_counts(spark, sf001).collect()
     assert got
     assert sum(r["rows_appended"] for r in got) == len(_records(sf001))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_validated_events_match_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+
+    def wrong(value):
+        m = rules.parse_message(rules.decode(value))
+        event_id, name, event_name, category, item_id, quantity = (m[f] for f in rules.FIELDS[:6])
+        ok = {
+            "event_id": re.fullmatch("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", event_id or ""),
+            "name": name is not None,
+            "event_name": event_name in ("Click_item", "Click_item_description", "Purchase_item", "Review_item"),
+            "category": category in ("Food", "Clothes", "Eletronic", "Game"),
+            "item_id": re.fullmatch("[0-9a-f]{40}", item_id or ""),
+            "item_quantity": quantity in (range(1, 6) if event_name == "Purchase_item" else [0]),
+            "event_time": rules.warehouse_row(value)[6] is not None,
+        }
+        return tuple(k for k, v in ok.items() if not v)
+
+    expected = [(p, o, wrong(v)) for p, o, _, v in _records(folder)]
+    got = [(r.partition, r.offset, tuple(r.invalid_fields)) for r in landing.land_validated_events(spark, folder).collect()]
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
