@@ -20,11 +20,15 @@ _MARKS = ".,;:!?"  # end words, and are tokens of their own
 
 
 class WordEncoder:
-    def __init__(self, path: str):
+    """With ``markers_as_text``, special tokens spelled out in a text, such as ``<|endoftext|>``,
+    are encoded like any other characters, so that no text can hold their ids."""
+
+    def __init__(self, path: str, markers_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = markers_as_text
         plain = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if plain(" one\n two") != plain("one") + plain("two"):
             raise ValueError(f"{path} doesn't encode texts word by word")
@@ -100,6 +104,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, markers_as_text: bool = False) -> WordEncoder:
     """The encoder of this worker process; its tasks share the words it knows."""
-    return WordEncoder(path)
+    return WordEncoder(path, markers_as_text)
