@@ -33,6 +33,8 @@ class WordEncoder:
         if plain(" one\n two") != plain("one") + plain("two"):
             raise ValueError(f"{path} doesn't encode texts word by word")
         self.folds_case = plain("ONE Two") == plain("one two")
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = pc.ascii_lower(pa.array(added, pa.string())).to_pylist()
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
@@ -72,18 +74,26 @@ class WordEncoder:
         encoded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
         self.known.update(zip(alone, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
 
+    def _folded(self, words: pa.Array) -> pa.Array:
+        """The words in lower case, if case makes no difference to their ids. It does in added
+        tokens, which are matched as they are written, so words that hold one in any case stay."""
+        if not self.folds_case:
+            return words
+        folded = pc.ascii_lower(words)
+        for token in self.added:
+            folded = pc.if_else(pc.match_substring(folded, token), words, folded)
+        return folded
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and each text's number of ids with
         that end. A null text is empty."""
         texts = pc.fill_null(texts, "")
-        # Lower-cased before the cast: Arrow's kernel misreads slices that were cast first.
-        texts = pc.ascii_lower(texts) if self.folds_case else texts
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = self._folded(words.dictionary).to_pylist()
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
+        new = list({w for w in distinct if w not in self.known})
         if new:
             self._learn(new)
         parts = [self.known[w] for w in distinct]

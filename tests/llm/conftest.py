@@ -29,6 +29,7 @@ TEXTS = [
     "Żółć ǅ İstanbul 漢字 x²y 😀 naïve space, end. #1 $2",
     "word" * 3000,
     "don't stop: they're <|endoftext|> here!!! 12345",
+    "<|EndOfText|> is no token, nor are <|ENDOFTEXT|>. and a<|StartOfText|>b; <|startoftext|> IS",
 ]
 
 
