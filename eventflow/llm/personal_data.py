@@ -52,13 +52,15 @@ _DISGUISE = re.compile(
     rf"|(?P<digit>\b(?:{_DIGIT})\b)",
     re.IGNORECASE,
 )
-# A text without any of these holds no disguise that could matter. They run over lower-cased
-# text, and begin with few characters, to pass quickly over the rest.
+# A text without any of these holds no disguise that could matter; a spelled digit does only
+# next to another digit, on either side. They run over lower-cased text with a space before it,
+# and begin with few characters, to pass quickly over the rest.
 _FOREIGN_HINT = re.compile(f"[{_SIGNS}]")
 _HINTS = [
     re.compile(r"[\[({<]\s{0,3}(?:at|dot|\.)\s{0,3}[\])}>]"),
     re.compile(r"\sdot\s"),
-    re.compile(rf"[\s.-](?:{_DIGIT})[\s.-]+(?:[0-9]|(?:{_DIGIT})\b)"),
+    re.compile(rf"\W(?:{_DIGIT})[\s().-]+(?:[0-9]|(?:{_DIGIT})\b)"),
+    re.compile(rf"[0-9][\s().-]+(?:{_DIGIT})\b"),
 ]
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -125,10 +127,15 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[int]]:
     return "".join(out), plain, start, end
 
 
+def may_hold_disguise(text: str) -> bool:
+    """False only if the plain form of ``text`` shows no more identifiers than the text."""
+    lower = f" {text.lower()}"
+    return not text.isascii() and bool(_FOREIGN_HINT.search(text)) or any(hint.search(lower) for hint in _HINTS)
+
+
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that only the plain form of ``text`` shows, at their source positions."""
-    lower = text.lower()
-    if (text.isascii() or not _FOREIGN_HINT.search(text)) and not any(hint.search(lower) for hint in _HINTS):
+    if not may_hold_disguise(text):
         return []
     plain, at, start, end = undisguised(text)
     found = []

@@ -1,5 +1,6 @@
 """Benchmark passages and personal data, with invented texts and identifiers."""
 
+import random
 import re
 
 import pytest
@@ -49,6 +50,10 @@ def test_windows_found(spark, docs):
         ("meet me at c.example, dot", []),
         ("jоhn@exаmple.org", ["jоhn@exаmple.org"]),
         ("call plus four four two zero seven nine four six zero nine five eight", ["plus four four two zero seven nine four six zero nine five eight"]),
+        ("pay 4111 1111 1111 111 one", ["4111 1111 1111 111 one"]),
+        ("four 111 1111 1111 1111", ["four 111 1111 1111 1111"]),
+        ("192.168.1.one", ["192.168.1.one"]),
+        ("+one(212)5550123", ["+one(212)5550123"]),
         ("", []),
     ],
 )
@@ -58,6 +63,27 @@ def test_identifiers(text, found):
     assert [text[a:b] for a, _, b in spans] == found
 
 
+def test_no_disguise_is_passed_over(monkeypatch):
+    """Texts skipped without a closer look hold nothing that one would find."""
+    draw, texts = random.Random(4), []
+    # Invented identifiers, with some parts written in another way.
+    known = ["4111 1111 1111 1111", "4111-1111-1111-1111", "192.168.1.1", "+1 (212) 555-0123", "+44 20 7946 0958", "jane.one@two.example"]
+    spelled = "zero one two three four five six seven eight nine".split()
+    for _ in range(20000):
+        text, share = draw.choice(known), draw.choice([0.05, 0.2, 1])
+        for i, word in enumerate(spelled):
+            text = re.sub(str(i), lambda m: f"~{draw.choice([word, word.upper()])}~" if draw.random() < share else m[0], text)
+        text = re.sub("~+", lambda m: draw.choice(" -") if len(m[0]) > 1 else "", text)
+        text = re.sub(r"(?<=[a-zA-Z])(?=\d)|(?<=\d)(?=[a-zA-Z])", lambda m: draw.choice(" -"), text)
+        text = text.replace("@", draw.choice(["@", " at ", "(at)", "< AT >"])).replace(".", draw.choice([".", " dot ", "[.]", "{ Dot }"]))
+        texts.append(draw.choice(["", "", "call ", "(", "no:", "x\n"]) + text + draw.choice(["", ".", ") or so"]))
+    spans = lambda: [personal_data.disguised_spans(t, personal_data.plain_spans(t)) for t in texts]
+    quick = spans()
+    monkeypatch.setattr(personal_data, "may_hold_disguise", lambda text: True)
+    assert quick == spans()
+    assert sum(map(bool, quick)) > len(texts) / 4
+
+
 def test_redaction(spark):
     rows = [(1, "mail a@b.example or ten", 23), (2, None, None), (3, "clean", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
