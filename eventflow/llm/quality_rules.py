@@ -10,6 +10,8 @@ Everything is built-in Spark SQL; texts are read once and never shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +33,28 @@ def repeated_words(words: Column) -> Column:
     """How many words stand in a three-word window that occurs twice or more in ``words``.
 
     Windows are compared by a 64-bit hash whose lower bits give way to the window's position,
-    so that one sort of plain numbers brings equal windows together."""
+    so that one sort of plain numbers brings equal windows together. Different windows may
+    share a hash, so those next to each other are then compared word by word."""
 
     def starts(mask: Column) -> Column:
         """First words of the repeated windows; the bits of ``mask`` hold the hash."""
         same = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(mask) == 0, F.lit(False))
+        word = lambda x, k: F.get(words, x.bitwiseAND(F.bitwise_not(mask)).cast("int") + k)
+        equal = lambda a, b: reduce(Column.__and__, (word(a, k) == word(b, k) for k in range(WINDOW_WORDS)), same(a, b))
+
+        def repeated(order: Column, x: Column, i: Column) -> Column:
+            near = lambda test, k: test(x, F.get(order, i - k)) | test(x, F.get(order, i + k))
+            # An equal window is further off only if others with the same hash lie between.
+            further = near(same, 2) & F.exists(order, lambda y: (x != y) & equal(x, y))
+            return near(same, 1) & (near(equal, 1) | further)
+
         hashed = F.transform(
             F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
             lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))).bitwiseAND(mask).bitwiseOR(i.cast("long")),
         )
         found = _let(
             F.sort_array(hashed),
-            lambda order: F.filter(order, lambda x, i: same(x, F.get(order, i - 1)) | same(x, F.get(order, i + 1))),
+            lambda order: F.filter(order, lambda x, i: repeated(order, x, i)),
         )
         return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.bitwise_not(mask))))
 

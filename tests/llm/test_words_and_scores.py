@@ -36,7 +36,14 @@ def test_words_of_a_slice_and_their_hashes(texts):
         assert len(dict(zip(found, word_hashes(words)))) == len(set(word_hashes(words).tolist()))
 
 
-def test_quality_counts(docs):
+@pytest.mark.parametrize("hashes", [None, 1, 3])
+def test_quality_counts(docs, monkeypatch, hashes):
+    """The same if windows share a few hashes."""
+    if hashes:
+        full = F.xxhash64
+        monkeypatch.setattr(F, "xxhash64", lambda *words: F.pmod(full(*words), F.lit(hashes)) * (1 << 40))
+        docs = docs.where("length(text) < 3000 or text is null")
+
     def counts(text):
         words = split(text)
         lines = [line for line in (text or "").split("\n") if split(line)]
