@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["source_rows", "csv_lines", "notices", "topic_records", "landed_rows", "events"]
+TABLES = ["source_rows", "csv_lines", "notices", "topic_records", "landed_rows", "events", "embeddings"]
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
