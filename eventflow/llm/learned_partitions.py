@@ -48,14 +48,14 @@ def cut_graph(near: np.ndarray, parts: int, seed: int = 1) -> np.ndarray:
     n, k = near.shape
     source, target = np.repeat(np.arange(n), k), near.ravel()
     part, draw = np.zeros(n, np.int64), np.random.default_rng(seed)
-    while part.max(initial=0) + 1 < parts:
+    for _ in range(parts.bit_length() - 1):
         inside = part[source] == part[target]
         a, b = np.r_[source[inside], target[inside]], np.r_[target[inside], source[inside]]
         degree, size = np.bincount(a, minlength=n) + 1, np.bincount(part)
         mass, value = np.bincount(part, degree), draw.normal(size=n)
         for _ in range(60):
-            value -= (np.bincount(part, value * degree) / mass)[part]  # else everything tends to one value
-            value /= np.sqrt(np.bincount(part, value * value) / size)[part] + 1e-30
+            value -= (np.bincount(part, value * degree) / np.maximum(mass, 1))[part]  # else everything tends to one value
+            value /= np.sqrt(np.bincount(part, value * value) / np.maximum(size, 1))[part] + 1e-30
             value = (value + (np.bincount(a, value[b], n) + value) / degree) / 2
         order = np.lexsort((value, part))
         rank = np.empty(n, np.int64)
