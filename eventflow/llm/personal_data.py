@@ -24,19 +24,29 @@ KINDS = ["email", "ip", "card", "phone"]
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9][0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
+# None of these begins inside a run of digits that was tried from its start already.
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # Letters of the Cyrillic and Greek alphabets that look like these Latin ones.
 _LOOK_ALIKE = dict(
-    zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧονρ", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXovp", strict=True)
+    zip("АВЕКМНОРСТУХЅІЈавекмнорстухѕіјһԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧονρ", "ABEKMHOPCTYXSIJabekmhopctyxsijhdqwABEZHIKMNOPTYXovp", strict=True)
 )
+
+
+def _restyled() -> dict[str, str]:
+    """ASCII characters in another style: bold, double-struck, full-width and so on."""
+    forms = ((chr(c), unicodedata.decomposition(chr(c)).split()) for c in range(128, 0x20000))
+    return {sign: chr(int(form[1], 16)) for sign, form in forms if len(form) == 2 and form[0] in ("<font>", "<wide>") and int(form[1], 16) < 128}
+
+
+
 _PLAIN = (
     _LOOK_ALIKE
-    | {chr(c): str(unicodedata.decimal(chr(c))) for c in range(128, 0x10000) if chr(c).isdecimal()}
-    | {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}  # full-width forms
+    | {chr(c): str(unicodedata.decimal(chr(c))) for c in range(128, 0x20000) if chr(c).isdecimal()}
+    | _restyled()
     | dict.fromkeys("​‌‍⁠﻿­", "")  # invisible
 )
 _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}

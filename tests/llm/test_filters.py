@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.llm import decontamination, personal_data
 
@@ -13,6 +14,7 @@ def words(text):
 
 
 def test_windows_found(spark, docs):
+    docs = docs.withColumn("places", F.lit(1)).withColumn("n_hit", F.lit("mine"))
     items = [(1, " ".join("the of and to in a is that for it as was".split())), (2, "One, TWO three!"), (3, "word"), (4, None), (5, "..."), (2, "x y"), (None, "no id")]
     windows = {}
     for item, text in items:
@@ -54,6 +56,10 @@ def test_windows_found(spark, docs):
         ("four 111 1111 1111 1111", ["four 111 1111 1111 1111"]),
         ("192.168.1.one", ["192.168.1.one"]),
         ("+one(212)5550123", ["+one(212)5550123"]),
+        ("тom@example.org", ["тom@example.org", "om@example.org"]),
+        ("pay 𝟒111 1111 1111 111𝟏", ["𝟒111 1111 1111 111𝟏"]),
+        ("x" * 9 + "1" * 200_000 + ".2.3.4", []),
+        ("+1" * 100_000 + " a@b.example", ["a@b.example"]),
         ("", []),
     ],
 )
