@@ -108,12 +108,13 @@ def _rarest(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def find_windows(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Benchmark windows in ``docs`` (a ``text`` column and any others but ``n_words``,
-    ``n_hit`` and ``item_ids``): each row without its text, with its number of words, the
-    number of them inside a window found, and the sorted ids of the items these come from.
+    """Benchmark windows in ``docs``: each row without its ``text``, with its number of words
+    (``n_words``), the number of them inside a window found (``n_hit``), and the sorted ids of
+    the items these come from (``item_ids``). They replace columns of those names.
 
     Null and empty texts have no words. An item without an id hits words but isn't listed.
     """
+    docs = docs.drop("n_words", "n_hit", "item_ids")
     windows = saved(item_windows(items, window_words, shingle_words), "shingles")
     rare = _rarest(docs, windows)
     screen = _Screen(rare)
@@ -129,30 +130,30 @@ def find_windows(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_W
             first, last = words.first[owner], words.first[owner + 1]
             a, b = np.maximum(first, at - window_words), np.minimum(last, at + window_words)
             around = [_text(words, x, y) for x, y in zip(a.tolist(), b.tolist())]
-            places = pa.StructArray.from_arrays(
+            found = pa.StructArray.from_arrays(
                 [pa.array(shingles), pa.array(at - first, pa.int32()), pa.array(at - a, pa.int32()), pa.array(around, pa.string())],
                 fields=list(place),
             )
             offsets = pa.array(np.searchsorted(at, words.first), pa.int32())
             keep = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[n] for n in keep), pa.array(words.counts), pa.ListArray.from_arrays(offsets, places)],
-                [*keep, "n_words", "places"],
+                [*(batch[n] for n in keep), pa.array(words.counts), pa.ListArray.from_arrays(offsets, found)],
+                [*keep, "n_words", places_column],
             )
 
-    row = free_name(docs, "row_number")
+    row, places_column = free_name(docs, "row_number"), free_name(docs, "places")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     schema = (
         numbered.drop("text")
         .withColumn("n_words", F.lit(0).cast("long"))
-        .withColumn("places", F.lit(None).cast("array<struct<shingle:long,at:int,before:int,around:string>>"))
+        .withColumn(places_column, F.lit(None).cast("array<struct<shingle:long,at:int,before:int,around:string>>"))
         .schema
     )
     scanned = saved(numbered.mapInArrow(scan, schema), "scanned")
 
     start = F.col("before") - F.col("offset")
     found = (
-        scanned.select(row, F.inline("places"))
+        scanned.select(row, F.inline(places_column))
         .join(rare, "shingle")
         .withColumn("near", F.split("around", " "))
         .where((start >= 0) & (start + F.col("width") <= F.size("near")))
@@ -177,7 +178,7 @@ def find_windows(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_W
         .select(row, covered.alias("n_hit"), "item_ids")
     )
     return (
-        scanned.drop("places")
+        scanned.drop(places_column)
         .join(hits, row, "left")
         .drop(row)
         .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
