@@ -31,6 +31,7 @@ from eventflow.workspace import new_run_dir
 
 MIN_SHARED_BYTES = 100  # smaller payloads are always stored
 BLOCK_LINES = 1000
+TASK_BYTES = 32 << 20  # of compressed records that one task reads
 _LEVEL = 3  # of compression
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -165,7 +166,11 @@ def write_index(records: DataFrame, folder: str) -> DataFrame:
 
 def _find(path: str, keys: list[str]) -> Iterator[tuple[str, int, int]]:
     """Where the records of ``keys`` (sorted) lie, by one index file."""
-    index = open_file(path)
+    with open_file(path) as index:
+        yield from _search(index, keys)
+
+
+def _search(index, keys: list[str]) -> Iterator[tuple[str, int, int]]:
     size = index.size()
     listed = int.from_bytes(index.read_at(8, size - 8), "little")
     directory = [line.split("\t") for line in zlib.decompress(index.read_at(listed, size - 8 - listed)).decode().split("\n")]
@@ -188,7 +193,9 @@ def _find(path: str, keys: list[str]) -> Iterator[tuple[str, int, int]]:
 def look_up(index: DataFrame, urls: DataFrame) -> DataFrame:
     """All captures of the distinct ``url`` values, read from the archives through the index.
 
-    Each index file is searched by one task for the keys that fall into its range."""
+    Each index file is searched by one task for the keys that fall into its range. The places
+    found are then dealt out in the order in which they lie in the archives, so that a task
+    reads few archives, one after the other."""
     files = sorted((r["first"], r["last"], r["path"]) for r in index.collect())  # one for each task that wrote
     firsts = [f[0] for f in files]
 
@@ -207,23 +214,34 @@ def look_up(index: DataFrame, urls: DataFrame) -> DataFrame:
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     schema = pa.schema(zip(names, [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]))
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for path in batch["path"].unique().to_pylist():
+                places = list(_find(path, table.filter(pc.equal(table["path"], path))["key"].to_pylist()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*places), (pa.string(), pa.int64(), pa.int64()))]
+                if columns:
+                    yield pa.RecordBatch.from_arrays(columns, ["archive", "at", "size"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archives: dict[str, object] = {}
+        path, archive = None, None
         for batch in batches:
-            table, paths = pa.Table.from_batches([batch]), batch["path"].unique().to_pylist()
-            for path in paths:
-                keys = table.filter(pc.equal(table["path"], path))["key"].to_pylist()
-                rows = []
-                for archive, at, size in _find(path, keys):
-                    if archive not in archives:
-                        archives[archive] = open_file(archive)
-                    record = read_record(archives[archive].read_at(size, at))
-                    rows.append({n: record[n] for n in names})
-                yield from pa.Table.from_pylist(rows, schema).to_batches()
+            rows = []
+            for wanted, at, size in zip(*(c.to_pylist() for c in batch.columns)):
+                if wanted != path:
+                    if archive:
+                        archive.close()
+                    path, archive = wanted, open_file(wanted)
+                record = read_record(archive.read_at(size, at))
+                rows.append({n: record[n] for n in names})
+            yield from pa.Table.from_pylist(rows, schema).to_batches()
 
     keys = urls.select("url").distinct().mapInArrow(assign, "path string, key string").distinct()
     dealt = keys.repartitionByRange(max(len(files), 1), "path").sortWithinPartitions("path", "key")
-    return dealt.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    places = saved(dealt.mapInArrow(find, "archive string, at long, size long"), "places")
+    tasks = max(len(files), places.agg(F.ceil(F.coalesce(F.sum("size"), F.lit(0)) / TASK_BYTES)).first()[0])
+    in_order = places.repartitionByRange(max(tasks, 1), "archive", "at").sortWithinPartitions("archive", "at")
+    return in_order.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

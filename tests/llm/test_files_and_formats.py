@@ -104,6 +104,23 @@ def test_archive_and_look_up(spark):
     assert warc.url_key("http://www.A.example/P?q") == "example,a,www)/P?q"
 
 
+def test_more_archives_than_files_may_be_open(spark, monkeypatch):
+    import resource
+
+    rows = [(i, f"http://h{i % 97}.example/{i}", f"page {i}") for i in range(700)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(350)
+    folder = new_run_dir(spark, "test")
+    index = warc.write_index(warc.write_archive(pages, folder), folder)
+    plain = warc.open_file
+
+    def limited(path):  # in the worker that opens it
+        resource.setrlimit(resource.RLIMIT_NOFILE, (60, resource.getrlimit(resource.RLIMIT_NOFILE)[1]))
+        return plain(path)
+
+    monkeypatch.setattr(warc, "open_file", limited)
+    assert sorted(r.page_id for r in warc.look_up(index, pages.coalesce(1)).collect()) == list(range(700))
+
+
 def test_escapes_are_reversible():
     draw = random.Random(2)
     for _ in range(2000):
