@@ -3,7 +3,8 @@
 A fingerprint has 64 bits. Two fingerprints at most four bits apart differ in at most two bits
 of one of their 32-bit halves, and then a third half lies at most one bit from both. So every
 fingerprint is listed under the 33 values within one bit of each of its halves, and only
-fingerprints under a common value are compared in full.
+fingerprints under a common value are compared in full. Where very many share a value, they are
+first dealt out by segments of their other half.
 
 Equal fingerprints are merged first: a group of copies of any size is one fingerprint here.
 """
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
 from eventflow.llm.storage import free_name, saved
-from eventflow.llm.words import SPACED, Words, find_words, pieces
+from eventflow.llm.words import SPACED, Words, find_words, mixed, pieces
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+CROWDED = 1 << 13  # fingerprints under one value, from which on they are dealt out anew
 _ONE_BIT = np.r_[np.uint64(0), np.uint64(1) << np.arange(32, dtype=np.uint64)]
 
 
@@ -115,9 +117,25 @@ def links_among(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarr
     return (np.concatenate(a), np.concatenate(b)) if a else (prints[:0], prints[:0])
 
 
-def _verified(max_bits: int):
+def _segments(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.RecordBatch:
+    """Fingerprints of crowded buckets listed anew, under segments of the half that their key
+    doesn't cover. There is one segment more than bits may differ, so two close fingerprints
+    agree in one."""
+    other = np.where(keys >> 32 & 1, prints & np.uint64(0xFFFFFFFF), prints >> np.uint64(32)).astype(np.int64)
+    cuts = np.linspace(0, 32, max_bits + 2).astype(np.int64)
+    # A segment has up to 32 bits and a key 33, so the new key is a hash of both.
+    listed = [mixed(keys.view(np.uint64)) ^ ((other >> a) & ((1 << (b - a)) - 1) | (i + 1) << 32).view(np.uint64) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    listed = mixed(np.concatenate(listed))
+    again = pa.array(np.tile(prints, max_bits + 1).view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(listed.view(np.int64)), again, again], ["key", "a", "b"])
+
+
+def _verified(max_bits: int, crowded: int | None):
+    """Compare the fingerprints of each key, which come sorted by it. Gives links without a
+    key; fingerprints of keys with over ``crowded`` of them come out under new keys instead."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest_k, rest_f = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        rest_k, rest_f, split = np.zeros(0, np.int64), np.zeros(0, np.uint64), None
 
         def linked(keys, prints):
             first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
@@ -126,19 +144,29 @@ def _verified(max_bits: int):
             near = np.bitwise_count(prints[two] ^ prints[two + 1]) <= max_bits
             a, b = [prints[two[near]]], [prints[two[near] + 1]]
             for at, n in zip(first[size > 2], size[size > 2]):
+                if crowded and n > crowded:
+                    yield _segments(keys[at : at + n], prints[at : at + n], max_bits)
+                    continue
                 x, y = links_among(prints[at : at + n], max_bits)
                 a.append(x)
                 b.append(y)
             pairs = np.unique(np.stack([np.concatenate(a).view(np.int64), np.concatenate(b).view(np.int64)]), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs[0]), pa.int64()), pa.array(pairs[0]), pa.array(pairs[1])], ["key", "a", "b"])
 
         for batch in batches:
             keys = np.r_[rest_k, np.asarray(batch["key"])]
             prints = np.r_[rest_f, np.asarray(batch["fp"]).view(np.uint64)]
+            more = np.searchsorted(keys, split, side="right") if split is not None else 0
+            if more:
+                yield _segments(keys[:more], prints[:more], max_bits)
+                keys, prints = keys[more:], prints[more:]
             whole = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # the last key may go on
-            yield linked(keys[:whole], prints[:whole])
+            yield from linked(keys[:whole], prints[:whole])
             rest_k, rest_f = keys[whole:], prints[whole:]
-        yield linked(rest_k, rest_f)
+            if crowded and len(rest_k) > crowded:
+                yield _segments(rest_k, rest_f, max_bits)
+                split, rest_k, rest_f = rest_k[0], rest_k[:0], rest_f[:0]
+        yield from linked(rest_k, rest_f)
 
     return link
 
@@ -148,9 +176,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     at most ``max_bits`` (up to 5) apart."""
     if not 0 <= max_bits <= 5:
         raise ValueError("two halves with balls of one bit find fingerprints up to 5 bits apart")
-    listed = prints.mapInArrow(_ball, "key long, fp long")
-    dealt = listed.repartition("key").sortWithinPartitions("key")
-    return dealt.mapInArrow(_verified(max_bits), "a long, b long")
+
+    def compared(listed: DataFrame, crowded: int | None) -> DataFrame:
+        dealt = listed.repartition("key").sortWithinPartitions("key")
+        return dealt.mapInArrow(_verified(max_bits, crowded), "key long, a long, b long")
+
+    found = saved(compared(prints.mapInArrow(_ball, "key long, fp long"), CROWDED), "simhash-links")
+    again = compared(found.where("key is not null").select("key", F.col("a").alias("fp")), None)
+    return found.where("key is null").unionByName(again).select("a", "b")
 
 
 def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -81,7 +82,9 @@ def test_fingerprints(docs):
     assert found == sorted(((r.doc_id, signed(fingerprint(r.text))) for r in docs.collect()), key=repr)
 
 
-def test_groups_are_those_of_all_close_pairs(spark):
+@pytest.mark.parametrize("crowded", [1 << 13, 3])
+def test_groups_are_those_of_all_close_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     random = np.random.default_rng(3)
     prints = [int(x) for x in random.integers(0, 1 << 62, 30)]
     for _ in range(300):  # chains that drift apart by up to five bits a step
@@ -97,6 +100,21 @@ def test_groups_are_those_of_all_close_pairs(spark):
     assert by_id(found, "id", "group") == sorted(enumerate(group), key=repr)
 
 
+def test_many_distant_fingerprints_under_one_value():
+    """A bucket of 200,000, dealt out anew; every thousandth has a close partner."""
+    high = np.random.default_rng(4).choice(1 << 31, 200_000, replace=False).astype(np.int64)
+    prints = np.r_[high << 32 | 5, high[::1000] << 32 | 6]
+    bucket = [pa.RecordBatch.from_pydict({"key": np.full(len(part), 4), "fp": part}) for part in np.array_split(prints, 21)]
+    again = pa.Table.from_batches(simhash._verified(4, 1 << 13)(bucket)).sort_by("key")
+    assert len(again.filter(pc.is_valid(again["key"]))) == 5 * len(prints)
+    again = again.filter(pc.is_valid(again["key"])).select(["key", "a"]).rename_columns(["key", "fp"])
+    links = pa.Table.from_batches(simhash._verified(4, None)(again.to_batches(10_000)))
+    a, b = (links[c].to_numpy() for c in "ab")
+    assert (np.bitwise_count(a ^ b) <= 4).all()
+    partners = {frozenset(pair) for pair in zip(a.tolist(), b.tolist())}
+    assert partners >= {frozenset((int(h) << 32 | 5, int(h) << 32 | 6)) for h in high[::1000]}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
