@@ -63,14 +63,24 @@ def append_rows(rows: DataFrame, table: str) -> int:
 
     The count is observed while the rows are written, so the data is read once.
     """
-    spark = rows.sparkSession
-    columns = spark.table(table).columns
-    observation = Observation()
-    counted = rows.select(*columns).observe(observation, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("append").insertInto(table)
+    ready, observation = counted(rows.select(*rows.sparkSession.table(table).columns))
+    ready.write.mode("append").insertInto(table)
     return int(observation.get["rows"])
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """``rows``, and where to read their number (``rows``) once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
+def file_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table kept as Parquet files without partitions; None for any other."""
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()}
+    plain = facts.get("Provider", "").lower() == "parquet" and "# Partition Information" not in facts
+    return facts["Location"].rstrip("/") if plain and "Location" in facts else None
+
+
 def table_properties(spark: SparkSession, table: str, prefix: str = "") -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()
     return {r["key"]: r["value"] for r in rows if r["key"].startswith(prefix)}

@@ -30,17 +30,19 @@ def run_pipeline(
     location: str | None = None,
     on_batch: Callable[[int, int], None] | None = None,
     allow_new_checkpoint: bool = False,
+    run: str | None = None,
 ) -> StreamingQuery:
     """Provision the target, then start the checkpointed topic-to-table stream.
 
     The namespace and table are created if absent (an existing table is kept as it is); a
-    new checkpoint on a target that already holds streamed rows is refused.
+    new checkpoint on a target that already holds streamed rows is refused. ``run`` names this
+    run (see ``append_stream``).
     """
     ensure_warehouse(spark, table, WAREHOUSE_SCHEMA, location)
     records = read_topic_stream(spark, endpoint, max_per_trigger)
     rows = records_to_warehouse(records, topic=None, source_tz=source_tz)
     return append_stream(
-        rows, table, checkpoint, trigger, on_batch=on_batch, allow_new_checkpoint=allow_new_checkpoint
+        rows, table, checkpoint, trigger, on_batch=on_batch, allow_new_checkpoint=allow_new_checkpoint, run=run
     )
 
 

@@ -1,31 +1,38 @@
-"""Checkpointed appends of a stream into a warehouse table.
+"""Checkpointed appends of a stream into a warehouse table, each row exactly once.
 
-Each micro-batch is appended with an ordinary batch write (``foreachBatch``), so streamed and
-batch-written rows can share one table and every reader sees all of them. The last batch id
-each stream committed is recorded in the table's properties. A batch replayed after a restart
-is skipped when the table already records it, and a stream started with a new checkpoint on a
-table that already holds streamed rows is refused: Spark would otherwise reprocess (or, with
-its file sink, silently skip) those batches.
+A micro-batch is first written to a folder beside the stream's checkpoint. When it is complete,
+its files are moved into the table under names that state the stream, the batch and the run.
+If the job dies at any point, the next run finds the batch: it finishes the moves that are left,
+and a file that is there already isn't added again. The table's properties record the last
+batch of each stream, so batches replayed later are skipped.
 
-A driver failure after a batch's files are written but before its id is recorded replays that
-batch once: the write is at-least-once in that window and exactly-once otherwise.
+Streams are known by the id that Spark keeps in their checkpoint. So a checkpoint may move, and
+an empty one at the path of a lost one is a new stream, which a table with streamed rows refuses:
+the whole topic would land again.
+
+Readers see a batch file by file while it is moved. This holds for tables kept as plain files
+without partitions. Other tables get an ordinary append, which a crash before it is recorded
+repeats once.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.sources.warehouse import (
     append_rows,
+    counted,
+    file_location,
     set_table_property,
     table_properties,
 )
-from eventflow.workspace import path_exists
+from eventflow.workspace import delete_folder, list_files, move_file, path_exists
 
 SINK_PREFIX = "eventflow.sink."
 
@@ -38,19 +45,12 @@ class CheckpointOfAnotherTarget(RuntimeError):
     """The checkpoint has committed batches that the target knows nothing of."""
 
 
-def _sink_key(checkpoint: str) -> str:
-    return SINK_PREFIX + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
-
-
-def checkpoint_has_commits(spark: SparkSession, checkpoint: str) -> bool:
-    """True when the checkpoint records at least one committed micro-batch."""
-    commits = f"{checkpoint.rstrip('/')}/commits"
-    if path_exists(spark, commits) is False:
-        return False
-    try:
-        return spark.read.format("text").load(commits).limit(1).count() > 0
-    except AnalysisException:
-        return False
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id Spark gave the stream of this checkpoint; None if none has started."""
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    if path_exists(spark, path) is False:
+        return None
+    return json.loads(spark.read.text(path).first()["value"])["id"]
 
 
 def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str, allow_new: bool = False) -> None:
@@ -60,9 +60,10 @@ def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str, allow_new
     A checkpoint with commits the table has no record of fed another table, or this one before
     it was dropped: its stream would skip everything it delivered there."""
     streams = table_properties(spark, table, SINK_PREFIX)
-    if _sink_key(checkpoint) in streams:
+    known = stream_id(spark, checkpoint)
+    if known and SINK_PREFIX + known in streams:
         return
-    if checkpoint_has_commits(spark, checkpoint):
+    if list_files(spark, f"{checkpoint.rstrip('/')}/commits"):
         raise CheckpointOfAnotherTarget(f"{checkpoint} has delivered rows, but not to {table}; start with a new checkpoint")
     if streams and not allow_new:
         raise NewCheckpointOnStreamedTarget(
@@ -71,27 +72,64 @@ def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str, allow_new
         )
 
 
+def _append_once(batch: DataFrame, table: str, location: str, staged: str, batch_name: str, run: str) -> int:
+    """Add ``batch`` to the files at ``location`` unless they are there; returns its number of
+    rows. ``staged`` is the batch's own folder; the names of its files begin with ``batch_name``."""
+    spark = batch.sparkSession
+    if path_exists(spark, f"{staged}/_SUCCESS"):  # left by a run that ended early
+        # Where moving means copying, a file may be there and still be staged.
+        added = {f.partition("-part-")[2] for f in list_files(spark, location) if f.startswith(f"{batch_name}-")}
+        ready = None
+    else:
+        columns = [F.col(f.name).cast(f.dataType) for f in spark.table(table).schema]
+        ready, observation = counted(batch.select(*columns))
+        ready.write.mode("overwrite").parquet(staged)
+        added = set()
+    for file in list_files(spark, staged):
+        if file.removeprefix("part-") not in added:
+            move_file(spark, f"{staged}/{file}", f"{location}/{batch_name}-run-{run}-{file}")
+    spark.catalog.refreshTable(table)
+    if ready is None:
+        files = [f"{location}/{f}" for f in list_files(spark, location) if f.startswith(f"{batch_name}-")]
+        return spark.read.parquet(*files).count() if files else 0
+    return int(observation.get["rows"])
+
+
 def batch_appender(
     table: str,
     checkpoint: str,
     on_batch: Callable[[int, int], None] | None = None,
+    run: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: append the batch unless the table records it."""
-    key = _sink_key(checkpoint)
+    run = run or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stream = stream_id(spark, checkpoint)
+        key = SINK_PREFIX + stream
         done = table_properties(spark, table, key).get(key)
         if done is not None and int(done) >= batch_id:
             return
-        n = append_rows(batch, table)
+        location, staged = file_location(spark, table), f"{checkpoint.rstrip('/')}/staged/{batch_id}"
+        own = location is not None and not path_exists(spark, staged)
+        n = append_rows(batch, table) if location is None else _append_once(batch, table, location, staged, f"{stream}-batch-{batch_id}", run)
         set_table_property(spark, table, key, str(batch_id))
+        if own:  # not needed once the batch is recorded
+            delete_folder(spark, staged)
         if on_batch is not None:
             on_batch(batch_id, n)
 
     return append
 
 
+def with_run(rows: DataFrame, name: str = "run") -> DataFrame:
+    """``rows``, as read from a warehouse table, with the run whose stream appended each; null
+    for rows that came otherwise."""
+    run = F.regexp_extract("_metadata.file_name", r"-batch-\d+-run-(.*?)-part-", 1)
+    return rows.select(F.when(run != "", run).alias(name), *rows.columns)
+
+
 def append_stream(
     stream: DataFrame,
     table: str,
@@ -100,18 +138,21 @@ def append_stream(
     on_batch: Callable[[int, int], None] | None = None,
     query_name: str | None = None,
     allow_new_checkpoint: bool = False,
+    run: str | None = None,
 ) -> StreamingQuery:
     """Start a checkpointed append of ``stream`` into ``table``; returns the running query.
 
     ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``; the default
     processes what is available and stops (``availableNow``). Set ``allow_new_checkpoint``
     when a second, different stream is meant to write into a table others already stream to.
+    ``run`` names this run, by default its start time; ``with_run`` tells later which run
+    appended a row.
     """
     guard_checkpoint(stream.sparkSession, table, checkpoint, allow_new_checkpoint)
     writer = (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_appender(table, checkpoint, on_batch))
+        .foreachBatch(batch_appender(table, checkpoint, on_batch, run))
         .trigger(**(trigger or {"availableNow": True}))
     )
     if query_name:

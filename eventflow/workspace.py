@@ -45,13 +45,37 @@ def new_namespace(label: str) -> str:
     return f"{re.sub(r'[^a-z0-9_]', '_', label.lower())}_{uuid.uuid4().hex[:10]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def path_exists(spark: SparkSession, path: str) -> bool | None:
     """Whether ``path`` exists, asked of the Hadoop file system that holds it; None when the
     session gives no access to it (for example a Spark Connect client)."""
     try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(conf).exists(p))
+        store, at = _file_system(spark, path)
+        return bool(store.exists(at))
     except (AttributeError, RuntimeError, NotImplementedError):
         return None
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder`` but for hidden ones, in order; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    store, at = _file_system(spark, folder)
+    return sorted(n for n in (f.getPath().getName() for f in store.listStatus(at)) if n[0] not in "._")
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    store, at = _file_system(spark, source)
+    if not store.rename(at, _file_system(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    store, at = _file_system(spark, folder)
+    store.delete(at, True)

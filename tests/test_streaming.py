@@ -9,6 +9,7 @@ from eventflow.plans.inputs import Run, finish, load, topic_of
 from eventflow.schemas import SOURCE_SCHEMA
 from eventflow.sources.operational import OperationalTable
 from eventflow.sources.topics import publish, read_topic
+from eventflow.streaming import sink
 from eventflow.streaming.capture import capture_to_table
 from eventflow.streaming.pipeline import run_batch, run_pipeline
 from eventflow.sources.warehouse import read_table
@@ -58,6 +59,45 @@ def test_restart_after_a_crash_before_the_checkpoint_commits(spark, sf0001):
     assert n > 0 and read_table(spark, table).count() == n
 
 
+@pytest.mark.parametrize("fails", ["move_file", "set_table_property"])
+def test_a_batch_broken_off_while_it_is_added_lands_once(spark, odd, monkeypatch, fails):
+    run = Run.start(spark, "broken_batch")
+    topic, table, ck = run.topic(), run.table(), run.checkpoint("a")
+    publish(read_topic(spark, topic_of(odd)).select("key", "value").repartition(4), topic)
+    calls, plain, counts = [], getattr(sink, fails), []
+
+    def second_call_fails(*args):
+        calls.append(args)
+        if fails == "set_table_property" or len(calls) == 2:
+            raise OSError("the job dies here")
+        plain(*args)
+
+    monkeypatch.setattr(sink, fails, second_call_fails)
+    with pytest.raises(Exception, match="the job dies here"):
+        finish(run_pipeline(spark, topic, table, ck, location=run.warehouse_location, run="one"))
+    monkeypatch.setattr(sink, fails, plain)
+    landed, all_rows = read_table(spark, table).count(), read_topic(spark, topic).count()
+    assert 0 < landed < all_rows if fails == "move_file" else landed == all_rows
+    for name in ("two", "three"):
+        finish(run_pipeline(spark, topic, table, ck, location=run.warehouse_location, run=name, on_batch=lambda _, n: counts.append(n)))
+        assert read_table(spark, table).count() == all_rows
+    assert counts == [all_rows]
+    runs = dict(map(tuple, sink.with_run(read_table(spark, table)).groupBy("run").count().collect()))
+    assert runs == ({"one": landed, "two": all_rows - landed} if fails == "move_file" else {"one": all_rows})
+
+
+def test_lost_checkpoint_made_anew_at_its_path_is_refused(spark, sf0001):
+    run = Run.start(spark, "emptied_checkpoint")
+    table, ck = run.table(), run.checkpoint("a")
+    finish(run_pipeline(spark, topic_of(sf0001), table, ck, location=run.warehouse_location))
+    os.rename(ck, f"{ck}-lost")
+    os.mkdir(ck)
+    with pytest.raises(NewCheckpointOnStreamedTarget):
+        run_pipeline(spark, topic_of(sf0001), table, ck, location=run.warehouse_location)
+    # Found again, at another path, it goes on.
+    finish(run_pipeline(spark, topic_of(sf0001), table, f"{ck}-lost", location=run.warehouse_location))
+
+
 def test_checkpoint_of_another_table_is_refused(spark, sf0001):
     run = Run.start(spark, "other_table")
     ck = run.checkpoint("a")
