@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from eventflow.plans import inspect, landing, loading
+from eventflow.plans import history, inspect, landing, loading
 
 JOBS = {
     "table_shapes": inspect.table_shapes_report,
@@ -35,6 +35,8 @@ JOBS = {
     "micro_batch_row_counts": landing.micro_batch_row_counts,
     "backfill_time_range": landing.backfill_time_range,
     "land_validated_events": landing.land_validated_events,
+    "live_hourly_activity": landing.live_hourly_activity,
+    "rebuild_event_history": history.rebuild_event_history,
     "relay_notices_to_topic": landing.relay_notices_to_topic,
     "notices_to_warehouse": landing.notices_to_warehouse,
     "load_staged_csv": loading.load_staged_csv,

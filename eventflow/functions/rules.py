@@ -4,6 +4,8 @@ The quantity is 1 to 5 for a purchase and 0 for anything else."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def breaks_quantity_rule(event_name: ColumnOrName, quantity: ColumnOrName) -> Co
     )
 
 
+def has_value(columns: Sequence[str]) -> Column:
+    """True if any of the columns isn't null."""
+    return F.coalesce(*(F.col(c).cast("string") for c in columns)).isNotNull()
+
+
 def invalid_fields() -> Column:
     """Names of the parsed message fields that break their rule, in column order; null breaks
     every rule. Text must match exactly, without trimming or change of case."""

@@ -16,6 +16,7 @@ from eventflow.schemas import NOTICES_SCHEMA, TOPIC_SCHEMA, WAREHOUSE_SCHEMA
 from eventflow.sources.operational import FILE_STREAM_MAX_AGE
 from eventflow.sources.topics import read_topic, read_topic_time_range
 from eventflow.sources.warehouse import append_rows, ensure_warehouse, read_table
+from eventflow.streaming.activity import keep_hourly_activity
 from eventflow.streaming.pipeline import run_batch, run_pipeline
 from eventflow.streaming.relay import relay_notices
 
@@ -97,6 +98,14 @@ def land_validated_events(spark: SparkSession, folder: str) -> DataFrame:
     return landed.unionByName(read_table(spark, quarantine).select(*names, wrong.name))
 
 
+def live_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep an hourly table of shop activity current from the topic's stream."""
+    run = Run.start(spark, "hourly_activity")
+    table = run.table("activity")
+    finish(keep_hourly_activity(spark, topic_of(folder), table, run.checkpoint("activity"), max_per_trigger=FILES_PER_TRIGGER, location=run.warehouse_location))
+    return read_table(spark, table)
+
+
 def relay_notices_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Forward each event-channel notice to the topic, payload unchanged; the topic's
     messages with key and value as text."""

@@ -6,6 +6,8 @@ idempotent and never touches an existing table's schema or rows.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +83,20 @@ def file_location(spark: SparkSession, table: str) -> str | None:
     return facts["Location"].rstrip("/") if plain and "Location" in facts else None
 
 
+def replace_rows(rows: DataFrame, table: str) -> str:
+    """Put ``rows`` in the place of all rows of a table kept as plain files. They are written to
+    a new folder, to which the table then points, so readers see the old rows or the new.
+    Returns that folder; the old one stays."""
+    spark, home = rows.sparkSession, file_location(rows.sparkSession, table)
+    if home is None:
+        raise ValueError(f"{table} isn't kept as plain Parquet files")
+    version = f"{home.partition('/rows-')[0]}/rows-{uuid4().hex}"
+    rows.select(*spark.table(table).columns).write.parquet(version)
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION {_sql_text(version)}")
+    spark.catalog.refreshTable(table)
+    return version
+
+
 def table_properties(spark: SparkSession, table: str, prefix: str = "") -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()
     return {r["key"]: r["value"] for r in rows if r["key"].startswith(prefix)}

@@ -12,8 +12,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from eventflow.sources.topics import kafka_topic, parquet_topic
-from eventflow.streaming.pipeline import run_pipeline
-from eventflow.streaming.sink import run_to_completion
+from eventflow.streaming.pipeline import Landing, land_topics
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,11 +25,12 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--path", help="folder of topic records as Parquet")
     parser.add_argument("--max-per-trigger", type=int, help="most offsets (Kafka) or files in one micro-batch")
     parser.add_argument("--location", help="where a new namespace keeps its tables")
+    parser.add_argument("--run", help="name of this run, kept with the rows it appends (default: its start time)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"land-{args.topic}").getOrCreate()
     topic = kafka_topic(args.servers, args.topic) if args.servers else parquet_topic(args.path, args.topic)
-    run_to_completion(
-        run_pipeline(spark, topic, args.table, args.checkpoint, max_per_trigger=args.max_per_trigger, location=args.location)
+    land_topics(
+        spark, [Landing(topic, args.table, args.checkpoint)], args.run, max_per_trigger=args.max_per_trigger, location=args.location
     )
 
 

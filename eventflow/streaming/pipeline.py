@@ -7,7 +7,8 @@ Each record gives one warehouse row; nothing is de-duplicated or dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +17,7 @@ from eventflow.operators.messages import records_to_warehouse
 from eventflow.schemas import WAREHOUSE_SCHEMA
 from eventflow.sources.topics import TopicEndpoint, read_topic, read_topic_stream
 from eventflow.sources.warehouse import append_rows, ensure_warehouse
-from eventflow.streaming.sink import append_stream
+from eventflow.streaming.sink import append_stream, run_to_completion
 
 
 def run_pipeline(
@@ -46,6 +47,30 @@ def run_pipeline(
     )
 
 
+@dataclass(frozen=True)
+class Landing:
+    """A topic, the warehouse table it lands in, and the checkpoint that remembers how far."""
+
+    topic: TopicEndpoint
+    table: str
+    checkpoint: str
+
+
+def land_topics(spark: SparkSession, landings: Sequence[Landing], run: str | None = None, **options) -> None:
+    """Land what is new on each topic in its table, all at the same time, then stop. ``run``
+    names this run, and ``options`` are those of ``run_pipeline``. Every topic is landed even if
+    one fails; the first failure is then raised."""
+    queries = [run_pipeline(spark, at.topic, at.table, at.checkpoint, run=run, **options) for at in landings]
+    failed = []
+    for query in queries:
+        try:
+            run_to_completion(query)
+        except Exception as error:
+            failed.append(error)
+    if failed:
+        raise failed[0]
+
+
 def run_batch(
     spark: SparkSession,
     endpoint: TopicEndpoint,

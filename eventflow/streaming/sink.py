@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,27 +73,27 @@ def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str, allow_new
         )
 
 
-def _append_once(batch: DataFrame, table: str, location: str, staged: str, batch_name: str, run: str) -> int:
-    """Add ``batch`` to the files at ``location`` unless they are there; returns its number of
-    rows. ``staged`` is the batch's own folder; the names of its files begin with ``batch_name``."""
-    spark = batch.sparkSession
-    if path_exists(spark, f"{staged}/_SUCCESS"):  # left by a run that ended early
-        # Where moving means copying, a file may be there and still be staged.
-        added = {f.partition("-part-")[2] for f in list_files(spark, location) if f.startswith(f"{batch_name}-")}
-        ready = None
-    else:
-        columns = [F.col(f.name).cast(f.dataType) for f in spark.table(table).schema]
-        ready, observation = counted(batch.select(*columns))
-        ready.write.mode("overwrite").parquet(staged)
-        added = set()
+def _complete(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """The folder in which an earlier run left this batch complete, if any."""
+    found = [f"{folder}/{name}" for name in list_files(spark, folder) if name.startswith(f"{batch_id}-")]
+    return next((path for path in found if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def _stage(batch: DataFrame, table: str, folder: str) -> int:
+    """Write ``batch`` with the table's columns and types; returns its number of rows."""
+    columns = [F.col(f.name).cast(f.dataType) for f in batch.sparkSession.table(table).schema]
+    ready, observation = counted(batch.select(*columns))
+    ready.write.parquet(folder)
+    return int(observation.get["rows"])
+
+
+def _add_files(spark: SparkSession, staged: str, location: str, batch_name: str, run: str) -> None:
+    """Move the staged files of a batch into the table, but for those already there."""
+    # Where moving means copying, a file may be there and still be staged.
+    added = {name.partition("-part-")[2] for name in list_files(spark, location) if name.startswith(f"{batch_name}-")}
     for file in list_files(spark, staged):
         if file.removeprefix("part-") not in added:
             move_file(spark, f"{staged}/{file}", f"{location}/{batch_name}-run-{run}-{file}")
-    spark.catalog.refreshTable(table)
-    if ready is None:
-        files = [f"{location}/{f}" for f in list_files(spark, location) if f.startswith(f"{batch_name}-")]
-        return spark.read.parquet(*files).count() if files else 0
-    return int(observation.get["rows"])
 
 
 def batch_appender(
@@ -111,12 +112,20 @@ def batch_appender(
         done = table_properties(spark, table, key).get(key)
         if done is not None and int(done) >= batch_id:
             return
-        location, staged = file_location(spark, table), f"{checkpoint.rstrip('/')}/staged/{batch_id}"
-        own = location is not None and not path_exists(spark, staged)
-        n = append_rows(batch, table) if location is None else _append_once(batch, table, location, staged, f"{stream}-batch-{batch_id}", run)
+        location, folder = file_location(spark, table), f"{checkpoint.rstrip('/')}/staged"
+        if location is None:
+            n, own = append_rows(batch, table), None
+        else:
+            batch_name, left = f"{stream}-batch-{batch_id}", _complete(spark, folder, batch_id)
+            own = None if left else f"{folder}/{batch_id}-{uuid4().hex}"
+            n = None if left else _stage(batch, table, own)
+            _add_files(spark, left or own, location, batch_name, run)
+            spark.catalog.refreshTable(table)
+            if n is None:
+                n = spark.table(table).where(F.col("_metadata.file_name").startswith(f"{batch_name}-")).count()
         set_table_property(spark, table, key, str(batch_id))
         if own:  # not needed once the batch is recorded
-            delete_folder(spark, staged)
+            delete_folder(spark, own)
         if on_batch is not None:
             on_batch(batch_id, n)
 

@@ -9,7 +9,7 @@ from eventflow.streaming.__main__ import main as land
 
 
 def test_cli_writes_a_job_result(spark, sf0001):
-    assert len(JOBS) == 32
+    assert len(JOBS) == 34
     out = Run.start(spark, "cli").path("out")
     main(["quantity_rule_violations", sf0001, "--output", out])
     assert spark.read.parquet(out).columns == ["insert_seq", "event_name", "item_quantity"]
