@@ -27,6 +27,7 @@ from eventflow.llm.words import LOWER, SPACED, Counts, find_words, pieces, text_
 DEPTH = 5  # bytes of context
 MAX_FREQUENT_BYTES = 1 << 20  # bytes in context sent to every task; 48 MB
 MAX_FREQUENT_WORDS = 1 << 18  # sent to every task; 4 MB
+MAX_HELD_COUNTS = 1 << 21  # by a task that counts; 64 MB while they are merged
 END = 255  # ends every text; UTF-8 never uses it
 _SYMBOLS = 229  # byte values a text can hold after lower-casing, and the end
 _CODES = np.where(np.arange(256) == 0, 254, LOWER).astype(np.uint8)  # 0 marks a missing byte
@@ -57,18 +58,26 @@ def _grams(stream: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, grams = Counts(), Counts()
+    """Counts of words and of bytes in context. They come out whenever many are held, so a key
+    may have several."""
+    counts = {"word": Counts(), "gram": Counts()}
+
+    def released(most: int) -> Iterator[pa.RecordBatch]:
+        for kind in [kind for kind, held in counts.items() if len(held) > most]:
+            keys, n = counts[kind].totals()
+            counts[kind] = Counts()
+            for a in range(0, len(keys), 1 << 18):
+                part = slice(a, a + (1 << 18))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([kind] * len(keys[part])), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"]
+                )
+
     for batch in pieces(batches):
-        grams.add(_grams(_stream(batch["text"])[0]))
-        words.add(word_hashes(find_words(batch["text"], SPACED)).view(np.int64))
-        words.add(np.full(batch.num_rows, _END_WORD))
-    for kind, counts in (("word", words), ("gram", grams)):
-        keys, n = counts.totals()
-        for a in range(0, len(keys), 1 << 20):
-            part = slice(a, a + (1 << 20))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(keys[part])), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"]
-            )
+        counts["gram"].add(_grams(_stream(batch["text"])[0]))
+        counts["word"].add(word_hashes(find_words(batch["text"], SPACED)).view(np.int64))
+        counts["word"].add(np.full(batch.num_rows, _END_WORD))
+        yield from released(MAX_HELD_COUNTS)
+    yield from released(0)
 
 
 def frequency_floor(counts: DataFrame, most: int) -> int:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer single text is handled alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -112,7 +112,7 @@ def word_hashes(words: Words) -> np.ndarray:
 class Counts:
     """Counts of 64-bit keys, gathered from many arrays; holds distinct keys only."""
 
-    def __init__(self, pending: int = 1 << 22):
+    def __init__(self, pending: int = 1 << 20):
         self.keys, self.n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self._size, self._pending = 0, pending
@@ -135,6 +135,10 @@ class Counts:
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
         self.keys, self.n = keys[first], np.add.reduceat(n, first) if len(first) else n
 
+    def __len__(self) -> int:
+        """Keys held, some perhaps more than once."""
+        return len(self.keys) + self._size
+
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         self._merge()
         return self.keys, self.n
