@@ -37,7 +37,7 @@ def neighbour_graph(vectors: np.ndarray, k: int = _GRAPH_NEIGHBOURS) -> np.ndarr
         part = vectors[a : a + 256]
         distance = squares - 2 * part @ vectors.T
         distance[np.arange(len(part)), np.arange(a, a + len(part))] = np.inf
-        near.append(np.argpartition(distance, max(k - 1, 0), axis=1)[:, :k])
+        near.append(np.argpartition(distance, max(k - 1, 0), axis=1)[:, :k].copy())
     return np.concatenate(near)
 
 
