@@ -4,7 +4,6 @@ whole-stage code generation and never call Python per row."""
 from eventflow.functions.csv import (
     csv_fields,
     csv_line,
-    csv_records,
     format_csv_field,
     unquote_csv_field,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "breaks_quantity_rule",
     "csv_fields",
     "csv_line",
-    "csv_records",
     "decode_utf8",
     "format_csv_field",
     "format_event_time",

@@ -20,10 +20,6 @@ from eventflow._cols import ColumnOrName, col
 # Possessive runs keep the regex engine from recursing once per character of a long value.
 _FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
 
-# One record of a whole file: quoted chunks (which may hold line breaks) and runs of other
-# characters, up to an LF or the end of the text.
-_RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)(?:\n|\z)'
-
 
 def csv_fields(line: ColumnOrName) -> Column:
     """The raw fields of one CSV line, quotes still in place, as ``array<string>``.
@@ -36,12 +32,6 @@ def csv_fields(line: ColumnOrName) -> Column:
     return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
-def csv_records(text: ColumnOrName) -> Column:
-    """The records of a whole CSV text, as ``array<string>``; a quoted line break stays
-    inside its record. The text after a final LF yields one empty record."""
-    return F.regexp_extract_all(col(text), F.lit(_RECORD), 1)
-
-
 def strip_final_cr(line: ColumnOrName) -> Column:
     """The line without one trailing CR (the CR of a CRLF line ending)."""
     c = col(line)

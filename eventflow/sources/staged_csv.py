@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.csv import (
     csv_fields,
     csv_line,
-    csv_records,
     strip_final_cr,
     unquote_csv_field,
 )
@@ -33,8 +32,7 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 EXPORT_COLUMNS = [SEQ_COLUMN] + EVENT_COLUMNS
 EXPORT_HEADER = ",".join(EXPORT_COLUMNS)
 
-# Records per exported file. Each file starts with the header, and bounded files can be read
-# back whole.
+# Records per exported file; each file starts with the header.
 DEFAULT_RECORDS_PER_FILE = 100_000
 
 
@@ -107,20 +105,42 @@ def _position(name: str) -> Column:
 
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A CSV dataset as a table of records (``file_name``, ``line_no``, ``line``), one row per
-    record, ready for ``parse_staged_lines``. Each file is read whole, so a quoted line break
-    stays in its record; exported files are kept small enough for that."""
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(
+    record, ready for ``parse_staged_lines``. ``line_no`` counts the records of a file.
+
+    Large files are read in parts by many tasks. A line begins a record unless an odd number of
+    quotes stands before it in the file, since then it lies in a quoted field. So quotes are
+    counted in each part, and sums over the parts tell how each begins."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(csv_records("value")).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+        quotes.alias("quotes"),
+    )
+    in_part = Window.partitionBy("file_name", "part").orderBy("at")
+    odd = F.coalesce(F.sum("quotes").over(in_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    lines = lines.withColumn("odd", odd)
+    # How many records begin in a part if it begins outside quotes (0), or inside (1).
+    begun = [F.count_if(F.col("odd") == start).alias(f"begun_{start}") for start in (0, 1)]
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_name", "part").agg(F.sum("quotes").alias("quotes"), *begun)
+    parts = parts.withColumn("inside", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    earlier = F.sum(F.when(F.col("inside") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))).over(before)
+    parts = parts.select("file_name", "part", "inside", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+
+    begins = F.col("odd") == F.col("inside")
+    placed = join_small_side(lines, parts, ["file_name", "part"], size=F.length("file_name") + 24).withColumn("begins", begins)
+    placed = placed.withColumn("line_no", F.col("earlier") + F.count_if("begins").over(in_part))
+    alone = F.col("begins") & (F.col("quotes") % 2 == 0)
+    broken = placed.where(~alone).groupBy("file_name", "line_no").agg(F.array_sort(F.collect_list(F.struct("part", "at", "line"))).alias("lines"))
+    whole = broken.select("file_name", "line_no", F.array_join("lines.line", "\n").alias("line"))
+    return placed.where(alone).select("file_name", "line_no", "line").unionByName(whole)
 
 
 def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Typed rows of the CSV files under ``path``, with the same rules as
-    ``parse_staged_lines``. Each file is read whole (one task per file, a quoted line break
-    kept in its record), so files should be of bounded size; very large files are better
-    staged as a table of lines first."""
+    """Typed rows of the CSV files under ``path``, of any size, with the same rules as
+    ``parse_staged_lines``. A quoted line break stays in its record."""
     return parse_staged_lines(read_csv_dataset(spark, path), columns)
 
 

@@ -1,6 +1,7 @@
 """Staged CSV parsing, loading, export and round trip."""
 
 import os
+import random
 from datetime import datetime
 
 import duckdb
@@ -176,6 +177,31 @@ def test_whole_file_records_edge_cases(spark):
     assert got == {"a": "x", "b": "y", "c": "line one\r\nline two"}
 
 
+def test_large_files_are_read_in_parts(spark):
+    draw, run = random.Random(6), Run.start(spark, "file_parts")
+    folder = run.path("staged")
+    os.makedirs(folder)
+    # Invented fields, many with quotes and line breaks in them.
+    expected = []
+    for name in ("a", "b", "empty"):
+        records = []
+        for i in range(0 if name == "empty" else 400):
+            text = "".join(draw.choice(["x", "yy", "\n", '""', ",", "\r\n", "é"]) for _ in range(draw.randrange(12)))
+            records.append(draw.choice([f'{i},"{text}"', f"{i},plain", f'"{i}",""', ""]))
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(records) + draw.choice(["", "\n"]))
+        expected += [(f"{name}.csv", n, line) for n, line in enumerate(records, 1) if line]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        found = read_csv_dataset(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        rows = [(os.path.basename(r.file_name), r.line_no, r.line) for r in found.collect() if r.line]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(rows) == sorted(expected)
+
+
 def test_identity_follows_file_and_line_order(spark, odd):
     run = Run.start(spark, "load_order")
     table = OperationalTable(spark, run.path("op"))
