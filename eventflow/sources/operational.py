@@ -178,11 +178,34 @@ class JdbcOperationalTable:
         return opts
 
     def reset(self) -> None:
-        """Empty the table, keeping its definition (and so its identity column). Destructive.
-        Whether the identity restarts is up to the database; PostgreSQL needs
-        ``ALTER TABLE ... ALTER COLUMN insert_seq RESTART``."""
-        empty = self.spark.createDataFrame([], SOURCE_SCHEMA).drop(SEQ_COLUMN)
-        empty.write.format("jdbc").options(**self.options(truncate="true")).mode("overwrite").save()
+        """Drop the table, if there is one, and create it empty; its identity starts afresh.
+        Destructive, so it is never part of a load or a stream."""
+        self._execute(self.reset_statements())
+
+    def reset_statements(self) -> list[str]:
+        """Standard SQL, with the text type of PostgreSQL."""
+        types = {"string": "text", "int": "integer", "timestamp_ntz": "timestamp"}
+        columns = [f"{SEQ_COLUMN} bigint GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"]
+        columns += [f"{f.name} {types[f.dataType.simpleString()]}" for f in EVENT_SCHEMA]
+        return [f"DROP TABLE IF EXISTS {self.table}", f"CREATE TABLE {self.table} ({', '.join(columns)})"]
+
+    def _execute(self, statements: Sequence[str]) -> None:
+        """Run the statements in one transaction, over a connection of Spark's driver."""
+        java = self.spark.sparkContext._jvm.java
+        if "driver" in self.properties:
+            java.lang.Class.forName(self.properties["driver"], True, java.lang.Thread.currentThread().getContextClassLoader())
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, str(value))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            for text in statements:
+                statement.executeUpdate(text)
+            connection.commit()
+        finally:
+            connection.close()
 
     def _load(self, **extra: str) -> DataFrame:
         """The table read over JDBC with these extra options."""
@@ -216,6 +239,8 @@ class JdbcOperationalTable:
         return int(observation.get["rows"])
 
     def capture_since(self, low: int | None) -> tuple[DataFrame, int | None]:
+        """As for ``OperationalTable``. A row that another session commits after one with a higher
+        identity was read stays behind the cursor; ``relay_committed`` finds those too."""
         latest = self.max_seq(above=low)
         high = low if latest is None else latest
         if high is None:

@@ -3,6 +3,8 @@ table names and user names below are made up for the test."""
 
 from datetime import datetime, timezone
 
+import pytest
+
 from eventflow.sources.operational import JdbcOperationalTable
 from eventflow.sources.topics import (
     _epoch_ms,
@@ -36,6 +38,22 @@ def test_jdbc_options(spark):
     assert opts == {"url": "jdbc:postgresql://db/shop", "dbtable": "public.events", "user": "u", "batchsize": "500"}
 
 
+def test_jdbc_reset_creates_the_identity(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(JdbcOperationalTable, "_execute", lambda self, statements: sent.extend(statements))
+    JdbcOperationalTable(spark, "jdbc:postgresql://db/shop", "public.events").reset()
+    assert sent == [
+        "DROP TABLE IF EXISTS public.events",
+        "CREATE TABLE public.events (insert_seq bigint GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, event_id text, "
+        "name text, event_name text, category text, item_id text, item_quantity integer, event_time timestamp)",
+    ]
+
+
+def test_jdbc_statements_need_a_driver(spark):
+    with pytest.raises(Exception, match="No suitable driver"):
+        JdbcOperationalTable(spark, "jdbc:none://db/shop", "public.events", {"user": "u"}).reset()
+
+
 def test_kafka_sink_gets_producer_settings_only():
     ep = kafka_topic("broker:9092", "shop.events", **{"kafka.acks": "all"})
     assert kafka_write_options(ep) == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all", "topic": "shop.events"}
