@@ -22,16 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.storage import free_name, saved
-from eventflow.llm.words import LOWER, SPACED, Counts, find_words, pieces, text_bytes, word_hashes
+from eventflow.llm.words import LOWER, SPACED, Counts, Words, find_words, pieces, text_bytes, word_hashes
 
 DEPTH = 5  # bytes of context
-MAX_FREQUENT_BYTES = 1 << 20  # bytes in context sent to every task; 48 MB
+MAX_FREQUENT_BYTES = 1 << 20  # bytes in context sent to every task; up to 36 MB
 MAX_FREQUENT_WORDS = 1 << 18  # sent to every task; 4 MB
-MAX_HELD_COUNTS = 1 << 21  # by a task that counts; 64 MB while they are merged
+MAX_HELD_COUNTS = 1 << 20  # by a task that counts; 32 MB while they are merged
 END = 255  # ends every text; UTF-8 never uses it
 _SYMBOLS = 229  # byte values a text can hold after lower-casing, and the end
 _CODES = np.where(np.arange(256) == 0, 254, LOWER).astype(np.uint8)  # 0 marks a missing byte
-_END_WORD = 0  # the key of the end token among word hashes
+_END_WORD = -(1 << 63)  # the key of the end token; those of words are negative too
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,27 +57,29 @@ def _grams(stream: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _word_keys(words: Words) -> np.ndarray:
+    """Hashes of 63 bits under a sign, so that they differ from bytes in context."""
+    return (word_hashes(words) | np.uint64(1 << 63)).view(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and of bytes in context. They come out whenever many are held, so a key
     may have several."""
-    counts = {"word": Counts(), "gram": Counts()}
-
-    def released(most: int) -> Iterator[pa.RecordBatch]:
-        for kind in [kind for kind, held in counts.items() if len(held) > most]:
-            keys, n = counts[kind].totals()
-            counts[kind] = Counts()
-            for a in range(0, len(keys), 1 << 18):
-                part = slice(a, a + (1 << 18))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind] * len(keys[part])), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"]
-                )
+    counts = Counts()
+
+    def released() -> Iterator[pa.RecordBatch]:
+        keys, n = counts.totals()
+        for a in range(0, len(keys), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[a : a + (1 << 16)]), pa.array(n[a : a + (1 << 16)])], ["key", "n"])
 
     for batch in pieces(batches):
-        counts["gram"].add(_grams(_stream(batch["text"])[0]))
-        counts["word"].add(word_hashes(find_words(batch["text"], SPACED)).view(np.int64))
-        counts["word"].add(np.full(batch.num_rows, _END_WORD))
-        yield from released(MAX_HELD_COUNTS)
-    yield from released(0)
+        counts.add(_grams(_stream(batch["text"])[0]))
+        counts.add(_word_keys(find_words(batch["text"], SPACED)))
+        counts.add(np.full(batch.num_rows, _END_WORD))
+        if len(counts) > MAX_HELD_COUNTS:
+            yield from released()
+            counts = Counts()
+    yield from released()
 
 
 def frequency_floor(counts: DataFrame, most: int) -> int:
@@ -100,24 +102,26 @@ class Scores:
     too are left out."""
 
     def __init__(self, keys: np.ndarray, scores: np.ndarray):
-        self.shift = np.uint64(63 - max(int(len(keys)).bit_length(), 1))
         self.tables = []
         for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
-            slots = self._slots(keys, factor)
-            held, values = np.full(1 << (64 - int(self.shift)), -1, np.int64), np.zeros(1 << (64 - int(self.shift)), np.float32)
+            # Up to twice as many slots as there are keys, and few keys are left for the second.
+            bits = max(len(keys).bit_length(), 1)
+            slots = self._slots(keys, factor, bits)
+            held, values = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
             held[slots], values[slots] = keys, scores
-            self.tables.append((factor, held, values))
+            self.tables.append((factor, bits, held, values))
             left = held[slots] != keys
             keys, scores = keys[left], scores[left]
 
-    def _slots(self, keys: np.ndarray, factor: int) -> np.ndarray:
-        return (keys.view(np.uint64) * np.uint64(factor) >> self.shift).view(np.int64)
+    @staticmethod
+    def _slots(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(factor) >> np.uint64(64 - bits)).view(np.int64)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score of each key, 0 if missing, and the positions of those missing."""
         found, missing = np.zeros(len(keys), np.float32), np.arange(len(keys))
-        for factor, held, values in self.tables:
-            slots = self._slots(keys[missing], factor)
+        for factor, bits, held, values in self.tables:
+            slots = self._slots(keys[missing], factor, bits)
             hit = held[slots] == keys[missing]
             found[missing[hit]] = values[slots[hit]]
             missing = missing[~hit]
@@ -153,12 +157,12 @@ class Model:
 
 def train(texts: DataFrame) -> Model:
     """Count all bytes and words of column ``text``."""
-    counted = texts.select("text").mapInArrow(_count, "kind string, key long, n long")
-    counts = saved(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "language-model")
-    words = counts.where("kind = 'word'").select("key", "n")
+    counted = texts.select("text").mapInArrow(_count, "key long, n long")
+    counts = saved(counted.groupBy("key").agg(F.sum("n").alias("n")), "language-model")
+    words = counts.where("key < 0")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    grams = counts.where("kind = 'gram'").select("key", "n")
+    grams = counts.where("key >= 0")
     same = Window.partitionBy(F.shiftright("key", 8))
     scored = grams.withColumn("score", F.log10((F.col("n") - 0.5) / F.sum("n").over(same)))
 
@@ -236,7 +240,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             # Each text's words, then its end.
             first = found.first + np.arange(len(found.first))
             tokens = np.full(first[-1], _END_WORD, np.int64)
-            tokens[np.arange(len(found.start)) + np.repeat(np.arange(batch.num_rows), found.counts)] = word_hashes(found).view(np.int64)
+            tokens[np.arange(len(found.start)) + np.repeat(np.arange(batch.num_rows), found.counts)] = _word_keys(found)
             word_logs, rare_words = word_scores.find(tokens)
             stream, starts = _stream(batch["text"])
             keys = _grams(stream)

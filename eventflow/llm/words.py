@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer single text is handled alone.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -87,7 +87,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse, for positions below ``n``."""
     if len(_powers[0]) < n:
-        n = max(n, PIECE_BYTES + (1 << 20))
+        n = max(n, 2 * PIECE_BYTES)
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(n, base, np.uint64)
             steps[0] = 1
