@@ -25,7 +25,7 @@ KINDS = ["email", "ip", "card", "phone"]
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # None of these begins inside a run of digits that was tried from its start already.
-_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -53,9 +53,11 @@ _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six sev
 _DIGIT = "|".join(_DIGITS)
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}}(?=[a-z0-9])"
-_SIGNS = "".join(map(re.escape, _PLAIN))
+# Characters beyond U+FFFF apart, since a class that holds some of them is searched slowly.
+_SIGNS = "".join(re.escape(c) for c in _PLAIN if c < "\U00010000")
+_FAR_SIGNS = "".join(c for c in _PLAIN if c >= "\U00010000")
 _DISGUISE = re.compile(
-    rf"(?P<sign>[{_SIGNS}])"
+    rf"(?P<sign>[{_SIGNS}]|[{_FAR_SIGNS}])"
     rf"|(?P<at>{_OPEN}at{_CLOSE}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}(?:{_DOT})))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=(?:{_DIGIT})\b))"
@@ -65,7 +67,7 @@ _DISGUISE = re.compile(
 # A text without any of these holds no disguise that could matter; a spelled digit does only
 # next to another digit, on either side. They run over lower-cased text with a space before it,
 # and begin with few characters, to pass quickly over the rest.
-_FOREIGN_HINT = re.compile(f"[{_SIGNS}]")
+_FOREIGN_HINTS = [re.compile(f"[{_SIGNS}]"), re.compile("[\U00010000-\U0001ffff]")]
 _HINTS = [
     re.compile(r"[\[({<]\s{0,3}(?:at|dot|\.)\s{0,3}[\])}>]"),
     re.compile(r"\sdot\s"),
@@ -140,7 +142,7 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[int]]:
 def may_hold_disguise(text: str) -> bool:
     """False only if the plain form of ``text`` shows no more identifiers than the text."""
     lower = f" {text.lower()}"
-    return not text.isascii() and bool(_FOREIGN_HINT.search(text)) or any(hint.search(lower) for hint in _HINTS)
+    return not text.isascii() and any(hint.search(text) for hint in _FOREIGN_HINTS) or any(hint.search(lower) for hint in _HINTS)
 
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
