@@ -7,9 +7,12 @@ ids before it are final and leave the window, so memory doesn't grow with the te
 Pieces of a vocabulary never cross from one word into the next, nor often into the marks around
 it, so every word's ids are final at its end. A word met before is not searched again.
 
-A model that lists log probabilities (unigram) is used as it stands. One that lists its pieces
-in order of merging (BPE) has no probabilities; they are estimated from the order by Zipf's
-law. The ids then are the most probable pieces, not those that merging would give.
+A model that lists log probabilities (unigram) gives the most probable pieces. One that lists its
+pieces in order of merging (BPE) gives those that merging leaves. Of these, two can only stand side
+by side if merging their joint text leaves just these two, so the search passes over all other
+neighbours, and one path to each position remains. Both are the ids that the model itself gives.
+
+Null and empty texts have no ids; repeated rows are encoded each by itself.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventflow.llm.words import pieces
 
 MAX_KNOWN_WORDS = 1 << 19  # kept in a worker's memory; the table starts afresh beyond
+MAX_KNOWN_PAIRS = 1 << 18  # likewise, of neighbouring pieces
 SPACE = "▁"
 _LETTER, _OTHER = r"[^\W\d_⁰-₉¹²³]", rf"(?!{SPACE})[\W\d_⁰-₉¹²³]"
 _UNKNOWN_PENALTY = 10.0  # below the least probable piece
@@ -45,10 +49,10 @@ class Vocabulary:
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in range(size) if self.model.is_byte(i)}
         special = [self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i) for i in range(size)]
         scores = {i: self.model.get_score(i) for i in range(size) if not special[i]}
-        if all(s == int(s) for s in scores.values()):
-            scores = {i: -math.log(2 - s) for i, s in scores.items()}
+        self.merges = all(s == int(s) for s in scores.values())  # orders of merging are whole numbers
         self.pieces = {self.texts[i]: (s, i) for i, s in scores.items()}
         self.longest = max(map(len, self.pieces), default=1)
+        self.fits = lru_cache(MAX_KNOWN_PAIRS)(self.may_follow)
         # Also the beginnings of pieces, so that a search stops where no piece goes on.
         self.prefixes = {text[:n]: (-math.inf, -1) for text in self.pieces for n in range(1, len(text))} | self.pieces
         self.unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
@@ -68,6 +72,24 @@ class Vocabulary:
             self.written[i] = bytes([value])
         self.written[self.model.unk_id()] = " ⁇ ".encode()
 
+    def merge(self, text: str) -> list[str]:
+        """What merging leaves of a short text: neighbours that form a piece become one, the piece
+        with the highest score first, and of equal ones the leftmost."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self.pieces.get(a + b, (-math.inf,))[0] for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == -math.inf:
+                break
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def may_follow(self, before: int, after: int) -> bool:
+        """Whether the piece ``after`` can stand behind ``before`` (-1: behind no piece)."""
+        texts = [self.texts[i] for i in (before, after) if i >= 0]
+        return not self.merges or self.merge("".join(texts)) == texts
+
     def spell(self, char: str) -> list[int]:
         """Ids for a character that no piece holds: its bytes, if the model has them."""
         codes = char.encode()
@@ -75,8 +97,9 @@ class Vocabulary:
 
 
 def search(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
-    """The most probable pieces of a normalised text, in runs, each as soon as it is final.
-    Of equally probable paths the one with the longer last piece is taken."""
+    """The most probable pieces of a normalised text that may stand side by side, in runs, each as
+    soon as it is final. Of equally probable paths the one with the longer last piece is taken."""
+    fits = vocabulary.fits
     go_on, single, unknown = vocabulary.prefixes.get, vocabulary.pieces, vocabulary.unknown
     size, unreached = len(text), -math.inf
     # For each position from ``final`` on: the best path's log probability, and where its last
@@ -89,13 +112,13 @@ def search(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
         start += [0] * more
         piece += [-1] * more
         for at in range(begin, stop):
-            so_far = score[at - final]
+            so_far, before = score[at - final], piece[at - final]
             for end in range(at + 1, size + 1):
                 found = go_on(text[at:end])
                 if found is None:
                     break
                 total = so_far + found[0]
-                if total > score[end - final]:
+                if total > score[end - final] and fits(before, found[1]):
                     score[end - final], start[end - final], piece[end - final] = total, at, found[1]
             if text[at] not in single and so_far + unknown > score[at + 1 - final]:
                 score[at + 1 - final], start[at + 1 - final], piece[at + 1 - final] = so_far + unknown, at, -1

@@ -55,6 +55,7 @@ def test_token_counts_across_blocks(spark):
 def test_sentencepiece_search_finds_the_most_probable_pieces(texts):
     codec = sentencepiece_codec.Codec(f"{TOKENIZERS}/piece_bpe_32k.model")
     v, draw = codec.vocabulary, random.Random(1)
+    v.fits = lambda before, after: True  # as in a model of log probabilities
 
     def best(text):
         paths = [(0.0, [])]
@@ -78,9 +79,20 @@ def test_sentencepiece_search_finds_the_most_probable_pieces(texts):
         assert codec.decode(codec.encode(text)) == (text or "")
 
 
+def test_sentencepiece_ids_are_those_of_the_model(texts):
+    codec, draw = sentencepiece_codec.Codec(f"{TOKENIZERS}/piece_bpe_32k.model"), random.Random(2)
+    parts = ["a", "an", "the", "ing", " ", "  ", "字", "漢", "====", "\n", "é", "😀", "aaaa", "1", "...", "▁"]
+    awkward = ["".join(draw.choice(parts) for _ in range(draw.randrange(150))) for _ in range(1000)]
+    for text in [*texts, *awkward, "a" * 200_000, "=-" * 50_000]:
+        assert codec.encode(text).tolist() == codec.vocabulary.model.encode(text or "")
+
+
 def test_sentencepiece_ids_of_documents(docs):
-    rows = sentencepiece_codec.encode(docs, f"{TOKENIZERS}/piece_bpe_32k.model").collect()
-    assert len(rows) == docs.count() and all(r.restored and r.n_tokens == len(r.ids) for r in rows)
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    rows, model = sentencepiece_codec.encode(docs, path).collect(), sentencepiece_codec.codec_of(path).vocabulary.model
+    assert all(r.restored and r.n_tokens == len(r.ids) for r in rows)
+    key = lambda row: (str(row[0]), row[1])
+    assert sorted(((r.doc_id, r.ids) for r in rows), key=key) == sorted(((r.doc_id, model.encode(r.text or "")) for r in docs.collect()), key=key)
 
 
 def test_archive_and_look_up(spark):
