@@ -54,3 +54,30 @@ def parse_message(text: ColumnOrName, schema: T.StructType = MESSAGE_SCHEMA) ->
     ignored.
     """
     return F.from_json(col(text), schema)
+
+
+def key_types(text: ColumnOrName) -> Column:
+    """Each top-level key of a JSON object with the JSON type of its value (``string``,
+    ``integer``, ``number``, ``boolean``, ``object``, ``array`` or ``null``), equal pairs once.
+    Null for text that ``parse_message`` can't read, empty for ``{}``.
+
+    The value's text alone doesn't tell ``1`` from ``"1"``; its variant does. An object with a
+    repeated key inside a nested one has no variants, so there the text decides."""
+    values = F.map_entries(F.from_json(col(text), "map<string,string>"))
+    variants = F.map_values(F.from_json(col(text), "map<string,variant>"))
+    both = F.arrays_zip(values.alias("entry"), F.coalesce(variants, F.expr("cast(array() AS array<variant>)")).alias("variant"))
+    return F.array_distinct(F.transform(both, lambda e: F.struct(e["entry"]["key"].alias("field"), _json_type(e["entry"]["value"], e["variant"]).alias("json_type"))))
+
+
+def _json_type(value: Column, variant: Column) -> Column:
+    kind = F.coalesce(F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0), F.lit(""))
+    is_integer, unknown = value.rlike("^-?[0-9]+$"), kind == ""
+    return (
+        F.when(value.isNull(), "null")
+        .when((kind == "OBJECT") | (unknown & value.startswith("{")), "object")
+        .when((kind == "ARRAY") | (unknown & value.startswith("[")), "array")
+        .when((kind == "BOOLEAN") | (unknown & value.isin("true", "false")), "boolean")
+        .when((kind == "STRING") | (unknown & value.try_cast("double").isNull()), "string")
+        .when(is_integer, "integer")
+        .otherwise("number")
+    )

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.functions.json import key_types
 from eventflow.functions.rules import breaks_quantity_rule
+from eventflow.functions.text import decode_utf8
 from eventflow.functions.times import parse_event_time
 from eventflow.schemas import EVENT_COLUMNS, SEQ_COLUMN
 
@@ -115,3 +117,18 @@ def lateness_by_partition(landed: DataFrame, late_after_seconds: int) -> DataFra
         F.count_if(F.col("_lag") < F.lit(0)).alias("ahead"),
         F.max("_lag").alias("max_lag_seconds"),
     )
+
+
+def keys_by_type(records: DataFrame, expected: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Each key and JSON type that occur together in the records' JSON objects, with the number of
+    records and the first and last time. An ``expected`` key that objects lack has a row of type
+    ``missing`` that counts them. Records without a readable object don't count."""
+    found = records.select("timestamp", key_types(decode_utf8("value")).alias("found")).where("found IS NOT NULL")
+    lacking = F.array_except(F.array(*map(F.lit, expected)), F.col("found.field"))
+    missing = F.transform(lacking, lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
+    each = found.select("timestamp", F.inline(F.concat("found", missing)))
+    return (
+        each.groupBy("field", "json_type")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .select("field", "json_type", F.col("field").isin(*expected).alias("expected"), "messages", "first_seen", "last_seen")
+    )

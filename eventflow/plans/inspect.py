@@ -21,6 +21,7 @@ from eventflow.operators.messages import (
 )
 from eventflow.operators.reports import (
     all_fields_null,
+    keys_by_type,
     lateness_by_partition,
     redeliveries,
     repeated_rows,
@@ -141,6 +142,12 @@ def event_time_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_event_times(parse_values(records, keep=["partition", "offset"]), keep=["partition", "offset"])
 
 
+def topic_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that producers send to the event topic, since when, and which of the
+    seven event fields their messages lack."""
+    return keys_by_type(select_topic(load(spark, folder, "topic_records")))
+
+
 def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events on the topic that the warehouse lacks in exactly this form: how often
     they were sent, whether another form of the same event landed (``changed``), and whether

@@ -24,6 +24,10 @@ from eventflow.streaming.relay import relay_notices
 BACKFILL_START = datetime(2026, 3, 10, tzinfo=timezone.utc)
 BACKFILL_END = datetime(2026, 3, 17, tzinfo=timezone.utc)
 
+# Where a record stands in its topic, and the names of its fields that break a rule.
+PLACE = T.StructType([TOPIC_SCHEMA["partition"], TOPIC_SCHEMA["offset"]])
+INVALID = T.StructField("invalid_fields", T.ArrayType(T.StringType()))
+
 
 def stream_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the event topic from its earliest offset into a new warehouse table."""
@@ -73,29 +77,31 @@ def backfill_time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_validated_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the topic's valid events in the warehouse and put all other records, payload
-    unchanged, in a quarantine table; each record's partition, offset and invalid fields.
+    """Land the topic's valid events in the warehouse and quarantine all other records; each
+    record's partition, offset and invalid fields."""
+    events, quarantine = land_or_quarantine(spark, Run.start(spark, "validated_events"), folder)
+    landed = read_table(spark, events).select(*PLACE.names, F.array().cast(INVALID.dataType).alias(INVALID.name))
+    return landed.unionByName(read_table(spark, quarantine).select(*PLACE.names, INVALID.name))
+
+
+def land_or_quarantine(spark: SparkSession, run: Run, folder: str) -> tuple[str, str]:
+    """Append the topic's valid events to a warehouse table and all other records, payload
+    unchanged, to a quarantine table; the names of both.
 
     The checked records are written first. So each payload is parsed once, and both tables are
     filled from the same records even if more arrive meanwhile."""
-    run = Run.start(spark, "validated_events")
     events, quarantine = run.table(), run.table("quarantine")
-    place = [TOPIC_SCHEMA["partition"], TOPIC_SCHEMA["offset"]]
-    names = [f.name for f in place]
-    wrong = T.StructField("invalid_fields", T.ArrayType(T.StringType()))
-
     records = read_topic(spark, topic_of(folder)).withColumn("payload", F.col("value"))
-    parsed = parse_values(records, keep=[*names, "payload"])
-    parsed.withColumn(wrong.name, invalid_fields()).write.parquet(run.path("checked"))
+    parsed = parse_values(records, keep=[*PLACE.names, "payload"])
+    parsed.withColumn(INVALID.name, invalid_fields()).write.parquet(run.path("checked"))
     checked = spark.read.parquet(run.path("checked"))
-    is_valid = F.size(wrong.name) == 0
+    is_valid = F.size(INVALID.name) == 0
 
-    ensure_warehouse(spark, events, T.StructType([*place, *WAREHOUSE_SCHEMA]), run.warehouse_location)
-    append_rows(clean_messages(checked.where(is_valid), keep=names), events)
-    ensure_warehouse(spark, quarantine, T.StructType([*place, T.StructField("payload", T.BinaryType()), wrong]), run.warehouse_location)
+    ensure_warehouse(spark, events, T.StructType([*PLACE, *WAREHOUSE_SCHEMA]), run.warehouse_location)
+    append_rows(clean_messages(checked.where(is_valid), keep=PLACE.names), events)
+    ensure_warehouse(spark, quarantine, T.StructType([*PLACE, T.StructField("payload", T.BinaryType()), INVALID]), run.warehouse_location)
     append_rows(checked.where(~is_valid), quarantine)
-    landed = read_table(spark, events).select(*names, F.array().cast(wrong.dataType).alias(wrong.name))
-    return landed.unionByName(read_table(spark, quarantine).select(*names, wrong.name))
+    return events, quarantine
 
 
 def live_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
