@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ from eventflow.schemas import MESSAGE_SCHEMA
 # to_json keeps null fields only with this option; keys follow the struct's field order.
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+# Parts of JSON text, as regular expressions. Possessive runs keep them from recursing.
+_STRING = r""" "(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+' """.strip()
+_MAX_DEPTH = 32  # objects and arrays in one another
+
 
 def row_to_json(columns: Sequence[tuple[str, ColumnOrName]]) -> Column:
     """Serialise named columns as one JSON object, keys in the given order.
@@ -81,3 +86,20 @@ def _json_type(value: Column, variant: Column) -> Column:
         .when(is_integer, "integer")
         .otherwise("number")
     )
+
+
+def _any_value() -> str:
+    nested = ""
+    for _ in range(_MAX_DEPTH):
+        nested = rf"""|[{{\[](?:[^"'{{}}\[\]]++|{_STRING}{nested})*+[}}\]]"""
+    return rf"""(?:{_STRING}{nested}|[^"'{{}}\[\],\s]++)"""
+
+
+def without_value(text: ColumnOrName, key: str) -> Column:
+    """The text of a JSON object with ``null`` as the value of the top-level ``key``, wherever it
+    occurs; every other character stays. Text of another form is returned as it is, and so is an
+    object with other values more than 32 levels deep in front of the key."""
+    letters = "".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in key)
+    name, value = rf"""(?:"{letters}"|'{letters}')\s*+:\s*+""", _any_value()
+    other = rf"\s*+(?!{name})(?:{_STRING})\s*+:\s*+{value}\s*+,"
+    return F.regexp_replace(col(text), rf"(?s)\G((?:\A\s*+\{{|\s*+,)(?:{other})*+\s*+{name}){value}", "$1null")

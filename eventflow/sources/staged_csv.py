@@ -55,11 +55,31 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
     32-bit integer and ``event_time`` an accepted wall-clock time, else null. Repeated lines
     give repeated rows.
     """
-    clean = lines.select(
+    # Split and unquote each line once, into an array of values; each column then picks its
+    # value out of it. (One expression per column over the raw line would repeat the split,
+    # and a fused stage that large is too big for the JVM to compile.)
+    values = with_headers(lines).select(
         "file_name",
         "line_no",
-        strip_final_cr("line").alias("line"),
+        "_header",
+        F.transform(csv_fields("line"), unquote_csv_field).alias("_values"),
     )
+    return values.select(
+        "file_name",
+        "line_no",
+        *[_typed(name, F.try_element_at("_values", position_in_header(name))) for name in columns],
+    )
+
+
+def is_data(line_no: Column, line: Column) -> Column:
+    """Whether a line, without its final CR, is neither a header nor blank."""
+    return (line_no > 1) & (line != "")
+
+
+def with_headers(lines: DataFrame) -> DataFrame:
+    """The data lines without a final CR, each with its file's column names as ``_header``; other
+    columns are kept."""
+    clean = lines.withColumn("line", strip_final_cr("line"))
     headers = (
         clean.where(F.col("line_no") == 1)
         .select(
@@ -70,34 +90,19 @@ def parse_staged_lines(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS)
         )
         .dropDuplicates(["file_name"])
     )
-    data = clean.where((F.col("line_no") > 1) & (F.col("line") != ""))
     # One header per file: broadcast when the headers are small, else a shuffle join that
     # adaptive execution splits if one file holds most lines.
-    joined = join_small_side(
-        data,
+    return join_small_side(
+        clean.where(is_data(F.col("line_no"), F.col("line"))),
         headers.select("file_name", "_header"),
         on=["file_name"],
         how="left",
         size=F.aggregate(F.col("_header"), F.lit(64), lambda acc, x: acc + F.coalesce(F.length(x), F.lit(0)))
         + F.length("file_name"),
     )
-    # Split and unquote each line once, into an array of values; each column then picks its
-    # value out of it. (One expression per column over the raw line would repeat the split,
-    # and a fused stage that large is too big for the JVM to compile.)
-    values = joined.select(
-        "file_name",
-        "line_no",
-        "_header",
-        F.transform(csv_fields("line"), unquote_csv_field).alias("_values"),
-    )
-    return values.select(
-        "file_name",
-        "line_no",
-        *[_typed(name, F.try_element_at("_values", _position(name))) for name in columns],
-    )
 
 
-def _position(name: str) -> Column:
+def position_in_header(name: str) -> Column:
     """1-based position of ``name`` in the header, null when the header lacks it."""
     pos = F.array_position("_header", F.lit(name)).cast("int")
     return F.when(pos > 0, pos)
