@@ -12,6 +12,7 @@ database knows below which identity no session is at work any more.
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +27,8 @@ from eventflow.workspace import delete_folder, list_files, path_exists
 
 # Ranges exclude both ends; a null end is none.
 _RANGES = "after long, before long"
-_BLOCK = 1 << 16  # identities looked at together
+_GAP_BITS = 6  # gaps are sought by size: up to 2^6 identities, 2^12, and so on
+_BLOCK_BITS = 16  # 2^16 identities, or blocks of them, are put in order together
 
 
 def open_ranges(spark: SparkSession, position: str) -> DataFrame:
@@ -45,30 +47,36 @@ def rows_in_ranges(table: OperationalTable | JdbcOperationalTable, ranges: DataF
     if low is not None:
         earliest = table.read().where(seq < low)
         found = found.unionByName(earliest.select(*SOURCE_SCHEMA.names, none.alias("after"), F.lit(low).cast("long").alias("before")))
-    gaps = ranges.where("after is not null and before is not null")
-    first = gaps.agg(F.min("after")).first()[0]
-    if first is None:
-        return found
-    block = lambda c: F.floor(F.col(c) / _BLOCK)
-    blocks = gaps.withColumn("block", F.explode(F.sequence(block("after"), block("before"))))
-    between = table.read().where((seq > first) & (seq < high)).withColumn("block", block(SEQ_COLUMN))
-    late = join_small_side(between, blocks, ["block"], size=F.lit(24)).where((seq > F.col("after")) & (seq < F.col("before")))
-    return found.unionByName(late.select(found.columns))
+    # In blocks no smaller than the gap, each gap lies in one or two, however wide it is. There are
+    # eleven sizes at most.
+    bits = F.least(F.ceil(F.length(F.bin(F.col("before") - F.col("after"))) / _GAP_BITS) * _GAP_BITS, F.lit(63))
+    gaps = ranges.where("after is not null and before is not null").withColumn("bits", bits)
+    for size, first, last in gaps.groupBy("bits").agg(F.min("after"), F.max("before")).collect():
+        block = lambda c: F.shiftright(c, size)
+        blocks = gaps.where(F.col("bits") == size).select("after", "before", F.explode(F.sequence(block("after"), block("before"))).alias("block"))
+        between = table.read().where((seq > first) & (seq < last)).withColumn("block", block(SEQ_COLUMN))
+        late = join_small_side(between, blocks, ["block"]).where((seq > F.col("after")) & (seq < F.col("before")))
+        found = found.unionByName(late.select(found.columns))
+    return found
 
 
 def narrowed(ranges: DataFrame, captured: DataFrame) -> DataFrame:
     """``ranges`` without the identities of ``captured`` (as ``rows_in_ranges`` gives them)."""
-    seq = captured.select("after", "before", F.col(SEQ_COLUMN).alias("seq"), F.floor(F.col(SEQ_COLUMN) / _BLOCK).alias("block"))
-    previous = F.lag("seq").over(Window.partitionBy("after", "before", "block").orderBy("seq"))
-    inside = seq.select(previous.alias("after"), F.col("seq").alias("before")).where("after is not null")
-    blocks = seq.groupBy("after", "before", "block").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
-    in_range = Window.partitionBy("after", "before").orderBy("block")
-    below = blocks.select(F.coalesce(F.lag("high").over(in_range), "after").alias("after"), F.col("low").alias("before"))
-    tops = blocks.groupBy("after", "before").agg(F.max("high").alias("high")).select(F.col("high").alias("after"), "before")
-    touched = blocks.select(F.col("after").alias("a"), F.col("before").alias("b")).distinct()
+    ends = ["after", "before"]
+    runs = captured.select(*ends, F.col(SEQ_COLUMN).alias("low"), F.col(SEQ_COLUMN).alias("high"))
+    left = []
+    # What lies between neighbours: first in each block, then between blocks, then between blocks
+    # of blocks. So no group is large, whether identities are dense or far apart.
+    for bits in range(_BLOCK_BITS, 65, _BLOCK_BITS):
+        runs = runs.withColumn("block", F.shiftright("low", bits) if bits < 64 else F.lit(0))
+        previous = F.lag("high").over(Window.partitionBy(*ends, "block").orderBy("low"))
+        left.append(runs.select(previous.alias("after"), F.col("low").alias("before")).where("after is not null"))
+        runs = runs.groupBy(*ends, "block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    left += [runs.select("after", F.col("low").alias("before")), runs.select(F.col("high").alias("after"), "before")]
+    touched = runs.select(F.col("after").alias("a"), F.col("before").alias("b"))
     same = F.col("after").eqNullSafe(F.col("a")) & F.col("before").eqNullSafe(F.col("b"))
-    left = ranges.join(touched, same, "left_anti").unionByName(inside).unionByName(below).unionByName(tops)
-    return left.where("after is null or before is null or before - after > 1")
+    open_still = reduce(DataFrame.unionByName, left, ranges.join(touched, same, "left_anti"))
+    return open_still.where("after is null or before is null or before - after > 1")
 
 
 def relay_committed(

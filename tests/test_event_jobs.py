@@ -114,3 +114,21 @@ def test_rows_that_commit_late_are_relayed_once(spark, odd, monkeypatch, jdbc):
     assert relay_committed(table, topic, position, settled=200_002) == 4
     assert published(spark, topic) == [1, 3, 5, 6, 7, 8, 9, 10, 100_000, 150_000, 200_000, 200_001, 200_002, 300_000]
     assert sorted(map(tuple, open_ranges(spark, position).collect()), key=repr) == [(200_002, 300_000), (300_000, None)]
+
+
+def test_late_rows_are_found_in_gaps_of_any_width(spark, odd):
+    """Identities can be far apart: the gaps between them hold more than could be listed."""
+    run = Run.start(spark, "wide_gaps")
+    table, topic, position = OperationalTable(spark, run.path("operational")), run.topic(), run.checkpoint("relay")
+    row = load(spark, odd, "source_rows").drop("insert_seq").limit(1)
+    early = [-(2**40), -3, 1, 3, 4, 70_000, 2**33, 2**33 + 2, 2**50, 2**61, 2**61 + 2]
+    late = [-(2**40) - 1, -(2**40) + 1, -1, 0, 2, 65_535, 65_536, 2**33 - 1, 2**33 + 1, 2**49, 2**60, 2**61 + 1, 2**61 + 9]
+    for seqs in (early, late):
+        ids = spark.createDataFrame([(s,) for s in seqs], "insert_seq long")
+        ids.crossJoin(row).select(*SOURCE_SCHEMA.names).write.mode("append").parquet(table.path)
+        assert relay_committed(table, topic, position) == len(seqs)
+        assert relay_committed(table, topic, position) == 0
+    known = sorted(early + late)
+    assert published(spark, topic) == known
+    gaps = [(a, b) for a, b in zip([None, *known], [*known, None]) if a is None or b is None or b - a > 1]
+    assert sorted(map(tuple, open_ranges(spark, position).collect()), key=repr) == sorted(gaps, key=repr)
